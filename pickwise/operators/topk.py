@@ -54,7 +54,7 @@ def _select_top(scores: np.ndarray, k: int, exact: bool) -> np.ndarray:
     return np.take_along_axis(part, order, axis=1)
 
 
-def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool):
+def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_scores: bool = False):
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({c: [] for c in ("user", "item", "prediction", "score")})
@@ -75,6 +75,9 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool):
                 x_norm = np.sqrt((x * x).sum(axis=1))
                 score = raw / (x_norm[:, None] * y_norm[None, :])
                 rank_on = score
+            elif double_scores:
+                score = raw
+                rank_on = raw
             else:
                 score = raw
                 rank_on = raw.astype(np.float32).astype(np.float64)
@@ -129,7 +132,8 @@ def top_k(
     ``users``: ``id, features``; ``items``: ``id, features``; ``exclude``:
     optional ``user, item`` pairs never recommended (filtered before ranking,
     so lists are short only when candidates run out). ``metric='cosine'``
-    ranks by cosine similarity and returns it as ``score``. ``exact=False``
+    ranks by cosine similarity and returns it as ``score``; ``'dot_double'``
+    ranks by the DOUBLE dot product (``score``). ``exact=False``
     selects with a partial sort: faster, with no tie order guarantee.
 
     Returns ``user, rank, item, prediction (FLOAT dot), score (DOUBLE)``.
@@ -162,13 +166,13 @@ def top_k(
         "ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ublocks - 1)))
     )
     keys = ["ublock", "iblock", "dim"]
-    fn = _block_top_k(k, exact, metric == "cosine", skip_self)
+    fn = _block_top_k(k, exact, metric == "cosine", skip_self, metric == "dot_double")
     winners = (
         u_blocks.groupBy(*keys)
         .cogroup(i_blocks.groupBy(*keys))
         .applyInPandas(lambda a, b: fn(a, b), schema=_OUT_SCHEMA)
     )
-    order_col = F.col("score") if metric == "cosine" else F.col("prediction")
+    order_col = F.col("score") if metric in ("cosine", "dot_double") else F.col("prediction")
     w = Window.partitionBy("user").orderBy(order_col.desc(), F.col("item").asc())
     ranked = winners.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("user", "rank", "item", "prediction", "score")

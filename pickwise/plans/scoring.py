@@ -139,4 +139,4 @@ def batch_scoring_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, new_run_folder(spark, "batch-scoring"))
     store.ensure_table("predictions", PREDICTIONS_TABLE_SCHEMA, ["user", "item"], ["prediction"], replace_catalog=True)
     store.write_once(scored, "predictions")
-    return store.log("predictions").where(F.col("run_id") >= 0).select("user", "item", "preference", "prediction")
+    return store.log("predictions").where(F.col("part_run") >= 0).select("user", "item", "preference", "prediction")

@@ -1,8 +1,8 @@
 """Keyed tables on plain Parquet: idempotent per-batch upserts and a latest-row view.
 
 A keyed table ``<db>.<name>`` is a view over its log folder ``<name>_log``,
-laid out as ``run_id=<r>/epoch=<e>/``. Each micro-batch overwrites exactly its
-own ``(run_id, epoch)`` folder, so replaying a batch after a failure rewrites
+laid out as ``part_run=<r>/part_epoch=<e>/``. Each micro-batch overwrites exactly
+its own ``(run, epoch)`` folder, so replaying a batch after a failure rewrites
 the same rows and changes nothing. The view keeps, per key, the row with the
 largest ordering tuple (``max_by`` of a struct, combined map-side), which is
 what a primary key in a wide-column store computes. SQL readers query the view
@@ -43,7 +43,7 @@ class KeyedStore:
         path = self.log_path(name)
         if not self._exists(path):
             seed = self.spark.createDataFrame([], struct)
-            seed.write.mode("overwrite").parquet(f"{path}/run_id=-1/epoch=-1")
+            seed.write.mode("overwrite").parquet(f"{path}/part_run=-1/part_epoch=-1")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         full = f"{self.database}.{name}"
         if replace_catalog or not self.spark.catalog.tableExists(full):
@@ -74,7 +74,7 @@ class KeyedStore:
         return latest_by_key(stored, meta["key"], meta["order"], values, keep=meta["keep"])
 
     def upsert(self, df: DataFrame, name: str, epoch: int, run_id: int = 0) -> None:
-        """Write one micro-batch; idempotent per ``(run_id, epoch)``.
+        """Write one micro-batch; idempotent per ``(run_id, epoch)`` folder.
 
         The batch is reduced to its newest row per key first, so the log holds
         at most one row per key and batch.
@@ -82,10 +82,10 @@ class KeyedStore:
         meta = self.tables[name]
         values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
         rows = latest_by_key(df.select(*meta["schema"].fieldNames()), meta["key"], meta["order"], values, keep=meta["keep"])
-        rows.write.mode("overwrite").parquet(f"{self.log_path(name)}/run_id={run_id}/epoch={epoch}")
+        rows.write.mode("overwrite").parquet(f"{self.log_path(name)}/part_run={run_id}/part_epoch={epoch}")
 
     def is_empty(self, name: str) -> bool:
-        return self.log(name).where(F.col("run_id") >= 0).limit(1).count() == 0
+        return self.log(name).where(F.col("part_run") >= 0).limit(1).count() == 0
 
     def write_once(self, df: DataFrame, name: str, run_id: int = 0) -> None:
         """Save a whole result, refusing a table that already holds rows."""
@@ -93,14 +93,14 @@ class KeyedStore:
             raise RuntimeError(f"{self.database}.{name} is not empty; refusing to write")
         meta = self.tables[name]
         df.select(*meta["schema"].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.log_path(name)}/run_id={run_id}/epoch=0"
+            f"{self.log_path(name)}/part_run={run_id}/part_epoch=0"
         )
 
     def compact(self, name: str, run_id: int) -> None:
         """Rewrite the log as one row per key into a new run folder, read through the view."""
         meta = self.tables[name]
         self.current(name).select(*meta["schema"].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.log_path(name)}/run_id={run_id}/epoch=0"
+            f"{self.log_path(name)}/part_run={run_id}/part_epoch=0"
         )
 
 
