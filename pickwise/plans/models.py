@@ -12,6 +12,7 @@ from pickwise.operators import evaluation, factor_models, scoring, topk, trainin
 from pickwise.operators import observations as obs
 from pickwise.operators.ratings import latest_stream_rating
 from pickwise.plans import inputs
+from pickwise.plans.purchases import HASH_SPLIT_SQL
 from pickwise.plans.ratings import recent_ratings
 from pickwise.session import new_run_folder
 from pickwise.sources.keyed import KeyedStore, replace_table
@@ -19,6 +20,26 @@ from pickwise.streaming.runner import preview
 
 PREDICTIONS_TABLE_SCHEMA = "user int, item int, preference float, prediction float"
 
+# Reference SQL (DuckDB) for the metrics of the stored model's lists.
+RANKING_METRICS_HOLDOUT_SQL = f"""
+WITH sp AS ({HASH_SPLIT_SQL}),
+pos AS (SELECT "user", item FROM sp WHERE subset = 'test' AND preference > 0),
+ev AS (SELECT DISTINCT p."user" FROM pos p JOIN user_factors u ON u.id = p."user"),
+s AS (
+  SELECT e."user", i.id AS item,
+         list_sum(list_transform(range(1, len(u.features) + 1), lambda k: u.features[k]::DOUBLE * i.features[k]::DOUBLE))::FLOAT AS prediction
+  FROM ev e JOIN user_factors u ON u.id = e."user" JOIN item_factors i ON len(u.features) = len(i.features)
+  WHERE list_count(u.features) = len(u.features) AND list_count(i.features) = len(i.features)
+    AND NOT EXISTS (SELECT 1 FROM sp t WHERE t.subset = 'train' AND t."user" = e."user" AND t.item = i.id)
+),
+l AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY prediction DESC, item) AS rank FROM s QUALIFY rank <= 10),
+h AS (SELECT l."user", count(*) AS hits, sum(1.0 / log2(rank + 1)) AS dcg FROM l JOIN pos USING ("user", item) GROUP BY 1),
+r AS (SELECT "user", count(*) AS nrel FROM pos WHERE "user" IN (SELECT "user" FROM ev) GROUP BY 1)
+SELECT count(*) AS users, avg(coalesce(hits, 0) / 10.0) AS precision_at_10, avg(coalesce(hits, 0) / nrel) AS recall_at_10,
+       avg(coalesce(dcg, 0) / list_sum(list_transform(range(1, least(nrel, 10) + 1), lambda p: 1.0 / log2(p + 1)))) AS ndcg_at_10
+FROM r LEFT JOIN h USING ("user")
+"""
+
 
 def _file_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid observation-file lines summed per pair; fails when the file has no valid line."""

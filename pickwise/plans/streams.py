@@ -155,3 +155,17 @@ def ingest_ratings_replayable(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = jobs.landing_handler(store)
     runner.run_to_end(_stream(spark, data_dir), handler, f"{root}/checkpoint")
     return store.current("rating_lines").select("seq", "batch_id", "sent_at", "arrived_at", "value")
+
+
+def _progress_sql() -> str:
+    from pickwise.plans.ingest import _CLASSIFIED_RATING_LINES_SQL
+
+    return f"""
+SELECT batch_id, count(*) AS input_rows, count(*) FILTER (WHERE reason IS NULL) AS valid_rows,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows,
+       count(DISTINCT CASE WHEN reason IS NULL THEN uv END) AS distinct_users
+FROM ({_CLASSIFIED_RATING_LINES_SQL}) GROUP BY 1
+"""
+
+
+STREAM_BATCH_PROGRESS_SQL = _progress_sql()
