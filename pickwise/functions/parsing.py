@@ -29,11 +29,13 @@ REASONS = ("fields", "user", "item", "preference", "range")
 def integer_value(field: Column) -> Column:
     """Exact value of a validated integer literal, or null beyond 19 digits.
 
-    Leading zeros are stripped first, so long zero-padded ids still parse.
+    Literals of up to 18 characters always fit a BIGINT and cast directly;
+    longer ones have leading zeros stripped first, so zero-padded ids parse.
     """
     stripped = F.regexp_replace(field, r"\A(-?)0+(?=[0-9])", "$1")
     digits = F.length(F.regexp_replace(stripped, "-", ""))
-    return F.when(digits <= 19, stripped.try_cast("decimal(20,0)"))
+    wide = F.when(digits <= 19, stripped.try_cast("decimal(20,0)"))
+    return F.when(F.length(field) <= 18, field.try_cast("bigint").cast("decimal(20,0)")).otherwise(wide)
 
 
 def in_range(value: Column, low: int, high: int) -> Column:
@@ -51,18 +53,55 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _field_checks(fields: Column, pref_type: str, id_low: int, id_high: int):
-    user_s, item_s, pref_s = (F.get(fields, i) for i in range(3))
-    user_v, item_v = integer_value(user_s), integer_value(item_s)
-    pref_v = pref_s.try_cast(pref_type)
-    checks = [
-        ("fields", F.size(fields) >= 3),
-        ("user", user_s.rlike(USER_PATTERN)),
-        ("item", item_s.rlike(ITEM_PATTERN)),
-        ("preference", pref_s.rlike(PREFERENCE_PATTERN) & is_finite(pref_v)),
-        ("range", in_range(user_v, id_low, id_high) & in_range(item_v, id_low, id_high)),
-    ]
-    return checks, user_v, item_v, pref_v
+def _once(df: DataFrame, *sql_columns: str) -> DataFrame:
+    """Add columns (``"<sql expression> AS <name>"``) so each is evaluated once per row.
+
+    The new columns come out of a one-element ``inline`` generator. A filter
+    on them cannot be pushed below it, so Catalyst does not substitute the
+    expressions back into every later reference (which would re-run the
+    split and the regular expressions once per reference, inside branches
+    that common-subexpression elimination does not reach). Expressions are
+    given as SQL text so that building the plan takes one call per step.
+    """
+    return df.selectExpr("*", f"inline(array(struct({', '.join(sql_columns)})))")
+
+
+def _integer_sql(field: str) -> str:
+    """SQL twin of :func:`integer_value`."""
+    stripped = f"regexp_replace({field}, r'\\A(-?)0+(?=[0-9])', '$1')"
+    return (
+        f"CASE WHEN length({field}) <= 18 THEN CAST(try_cast({field} AS BIGINT) AS DECIMAL(20,0)) "
+        f"WHEN length(replace({stripped}, '-', '')) <= 19 THEN try_cast({stripped} AS DECIMAL(20,0)) END"
+    )
+
+
+def _typed_fields(df: DataFrame, fields_sql: str, pref_type: str) -> DataFrame:
+    """Split once, then type and check the first three fields once."""
+    df = _once(df, f"{fields_sql} AS _f")
+    us, its, ps = "get(_f, 0)", "get(_f, 1)", "get(_f, 2)"
+    return _once(
+        df,
+        "size(_f) AS _n",
+        f"{_integer_sql(us)} AS _uv",
+        f"{_integer_sql(its)} AS _iv",
+        f"try_cast({ps} AS {pref_type.upper()}) AS _pv",
+        f"coalesce({us} RLIKE r'{USER_PATTERN}', false) AS _u_ok",
+        f"coalesce({its} RLIKE r'{ITEM_PATTERN}', false) AS _i_ok",
+        f"coalesce({ps} RLIKE r'{PREFERENCE_PATTERN}', false) AS _p_ok",
+    )
+
+
+def _reason_sql(low: int, high: int) -> str:
+    def ranged(c: str) -> str:
+        return f"({c} IS NOT NULL AND {c} >= {low} AND {c} <= {high})"
+
+    return (
+        "CASE WHEN NOT (_n >= 3) THEN 'fields' "
+        "WHEN NOT _u_ok THEN 'user' "
+        "WHEN NOT _i_ok THEN 'item' "
+        "WHEN NOT (_p_ok AND _pv IS NOT NULL AND NOT isnan(_pv) AND abs(_pv) != double('inf')) THEN 'preference' "
+        f"WHEN NOT ({ranged('_uv')} AND {ranged('_iv')}) THEN 'range' END"
+    )
 
 
 # ---------------------------------------------------------------- observation files
@@ -76,20 +115,20 @@ def classify_observation_lines(lines: DataFrame) -> DataFrame:
     removed and lines then empty are skipped. Every remaining line gets either a
     typed ``user INT, item INT, preference DOUBLE`` or a ``reason``.
     """
-    body = F.regexp_replace("value", r"\r\z", "")
-    fields = F.split(body, ":", -1)
-    checks, user_v, item_v, pref_v = _field_checks(fields, "double", INT32_MIN, INT32_MAX)
-    reason = _first_failure(checks)
-    kept = lines.where((F.col("line_no").isNull() | (F.col("line_no") != 1)) & (body != ""))
-    return kept.select(
+    body = "regexp_replace(value, r'\\r\\z', '')"
+    kept = lines.where(f"(line_no IS NULL OR line_no != 1) AND {body} != ''")
+    typed = _typed_fields(kept, f"split({body}, ':', -1)", "double")
+    typed = typed.selectExpr("*", f"{_reason_sql(INT32_MIN, INT32_MAX)} AS reason")
+    ok = F.col("reason").isNull()
+    return typed.select(
         "line_id",
         "file_name",
         "line_no",
         "value",
-        reason.alias("reason"),
-        F.when(reason.isNull(), user_v.cast("int")).alias("user"),
-        F.when(reason.isNull(), item_v.cast("int")).alias("item"),
-        F.when(reason.isNull(), pref_v).alias("preference"),
+        "reason",
+        F.when(ok, F.col("_uv").cast("int")).alias("user"),
+        F.when(ok, F.col("_iv").cast("int")).alias("item"),
+        F.when(ok, F.col("_pv")).alias("preference"),
     )
 
 
@@ -122,15 +161,14 @@ def classify_rating_lines(records: DataFrame) -> DataFrame:
     finite FLOAT preference; ``range`` marks ids outside the 32-bit columns of
     the keyed tables.
     """
-    fields = split_records(F.col("value"))
-    checks, user_v, item_v, pref_v = _field_checks(fields, "float", INT32_MIN, INT32_MAX)
-    reason = _first_failure(checks)
-    return records.select(
-        "*",
-        reason.alias("reason"),
-        F.when(in_range(user_v, INT64_MIN, INT64_MAX), user_v.cast("bigint")).alias("user"),
-        F.when(in_range(item_v, INT64_MIN, INT64_MAX), item_v.cast("bigint")).alias("item"),
-        pref_v.alias("preference"),
+    typed = _typed_fields(records, "split(regexp_replace(value, r':+\\z', ''), ':', -1)", "float")
+    typed = typed.selectExpr("*", f"{_reason_sql(INT32_MIN, INT32_MAX)} AS reason")
+    return typed.select(
+        *records.columns,
+        "reason",
+        F.when(in_range(F.col("_uv"), INT64_MIN, INT64_MAX), F.col("_uv").cast("bigint")).alias("user"),
+        F.when(in_range(F.col("_iv"), INT64_MIN, INT64_MAX), F.col("_iv").cast("bigint")).alias("item"),
+        F.col("_pv").alias("preference"),
     )
 
 

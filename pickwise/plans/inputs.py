@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import parsing
 from pickwise.operators import observations as obs
-from pickwise.sources.tables import read_table
+from pickwise.sources.tables import read_table, spread
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +20,7 @@ def purchase_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.classify_observation_lines(table(spark, data_dir, "observation_lines"))
+    return parsing.classify_observation_lines(spread(table(spark, data_dir, "observation_lines")))
 
 
 def file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable rating records (32-bit ids) of every rating event, replays included."""
-    return parsing.stream_ratings(table(spark, data_dir, "rating_events"))
+    return parsing.stream_ratings(spread(table(spark, data_dir, "rating_events")))
 
 
 def factors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -42,10 +42,8 @@ FROM r LEFT JOIN h USING ("user")
 
 
 def _file_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid observation-file lines summed per pair; fails when the file has no valid line."""
-    history = inputs.file_observations(spark, data_dir)
-    inputs.require_rows(history, "observation file")
-    return history
+    """Valid observation-file lines summed per pair (fitting fails when there is none)."""
+    return inputs.file_observations(spark, data_dir)
 
 
 def fit_implicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +76,11 @@ def batch_recommendations(spark: SparkSession, data_dir: str, show: int = 20) ->
     root = new_run_folder(spark, "batch-recommendations")
     store = KeyedStore(spark, root)
     store.ensure_table("predictions", PREDICTIONS_TABLE_SCHEMA, ["user", "item"], ["prediction"], replace_catalog=True)
-    lines = inputs.classified_file_lines(spark, data_dir)
+    lines = inputs.classified_file_lines(spark, data_dir).persist()
     parsing.observation_rejects(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
-    split = obs.hash_split(_file_training_input(spark, data_dir), seed=42)
+    history = obs.sum_observations(parsing.valid_observations(lines))
+    inputs.require_rows(history, "observation file")
+    split = obs.hash_split(history, seed=42)
     train = split.where(F.col("subset") == "train").drop("subset")
     test = split.where(F.col("subset") == "test").drop("subset")
     model = training.fit(train, **training.DEFAULT_PARAMS)
@@ -93,6 +93,7 @@ def batch_recommendations(spark: SparkSession, data_dir: str, show: int = 20) ->
         first = stored.where(~F.isnan("prediction")).agg(F.min("user")).first()[0]
         if first is not None:
             preview(scoring.ranked_for_user(stored, first, show), show)
+    lines.unpersist()
     return stored
 
 

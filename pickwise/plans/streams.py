@@ -107,7 +107,6 @@ def cache_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fitted_stream(spark: SparkSession, data_dir: str, store_ratings: bool) -> None:
     root = new_run_folder(spark, "fitted-stream")
     history = inputs.file_observations(spark, data_dir)
-    inputs.require_rows(history, "observation file")
     model = training.fit(history, **training.DEFAULT_PARAMS)
     model.save(f"{root}/model")
     model = training.FactorModel.load(spark, f"{root}/model")

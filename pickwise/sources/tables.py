@@ -14,6 +14,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over more tasks when it has fewer partitions than cores.
+
+    For CPU-heavy per-row work (line parsing) on inputs stored as a few large
+    row groups. A scan that already has enough splits is returned unchanged,
+    so on large inputs this adds no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
