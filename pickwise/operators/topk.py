@@ -36,6 +36,7 @@ _OUT_SCHEMA = T.StructType([
     T.StructField("item", T.LongType()),
     T.StructField("prediction", T.FloatType()),
     T.StructField("score", T.DoubleType()),
+    T.StructField("rank", T.IntegerType()),
 ])
 
 
@@ -43,21 +44,38 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.asarray(np.stack(series.to_numpy()), dtype=np.float64)
 
 
-def _select_top(scores: np.ndarray, k: int, exact: bool) -> np.ndarray:
-    """Column indices of the k best entries per row, best first, ties to lower index."""
-    n = scores.shape[1]
-    if exact or n <= k:
-        return np.argsort(-scores, axis=1, kind="stable")[:, :k]
+def _select_top(scores: np.ndarray, k: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and column indices of each row's ``k`` best entries, best first.
+
+    Exact mode keeps every entry tied with the k-th value as a candidate and
+    orders candidates by (score descending, column ascending), so ties go to
+    the lower column (the smaller id). It costs one linear-time partition
+    plus a sort of the few candidates, not a sort of whole rows. Approximate
+    mode keeps what the partition returns, with no tie guarantee.
+    """
+    n_rows, n = scores.shape
+    k = min(k, n)
+    if k == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    vals = np.take_along_axis(scores, part, axis=1)
-    order = np.argsort(-vals, axis=1, kind="stable")
-    return np.take_along_axis(part, order, axis=1)
+    if exact:
+        kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
+        rows, cols = np.nonzero(scores >= kth[:, None])
+    else:
+        rows = np.repeat(np.arange(n_rows), k)
+        cols = part.reshape(-1)
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(n_rows))
+    position = np.arange(len(rows)) - starts[rows]
+    keep = position < k
+    return rows[keep], cols[keep]
 
 
 def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_scores: bool = False):
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
-            return pd.DataFrame({c: [] for c in ("user", "item", "prediction", "score")})
+            return pd.DataFrame({c: [] for c in ("user", "item", "prediction", "score", "rank")})
         items = items.sort_values("item", kind="stable")
         item_ids = items["item"].to_numpy(dtype=np.int64)
         y = _stack(items["features"])
@@ -67,7 +85,7 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
         x_all = _stack(users["features"])
         excl = users["exclude"] if "exclude" in users.columns else None
         step = max(1, CHUNK_CELLS // max(1, len(item_ids)))
-        out_u, out_i, out_p, out_s = [], [], [], []
+        out_u, out_i, out_p, out_s, out_r = [], [], [], [], []
         for start in range(0, len(user_ids), step):
             x = x_all[start:start + step]
             raw = x @ y.T
@@ -100,19 +118,21 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
                     pos = pos[item_ids[pos] == ex[ok]]
                     valid[r, pos] = False
             rank_on = np.where(valid, rank_on, -np.inf)
-            top = _select_top(rank_on, k, exact)
-            keep = np.take_along_axis(valid, top, axis=1)
-            rows, cols = np.nonzero(keep)
-            picked = top[rows, cols]
+            rows, picked = _select_top(rank_on, k, exact)
+            usable = valid[rows, picked]
+            rows, picked = rows[usable], picked[usable]
             out_u.append(uid[rows])
             out_i.append(item_ids[picked])
             out_s.append(score[rows, picked])
             out_p.append(raw[rows, picked].astype(np.float32))
+            starts = np.searchsorted(rows, np.arange(len(uid)))
+            out_r.append((np.arange(len(rows)) - starts[rows] + 1).astype(np.int32))
         return pd.DataFrame({
             "user": np.concatenate(out_u),
             "item": np.concatenate(out_i),
             "prediction": np.concatenate(out_p),
             "score": np.concatenate(out_s),
+            "rank": np.concatenate(out_r),
         })
 
     return run
@@ -172,6 +192,9 @@ def top_k(
         .cogroup(i_blocks.groupBy(*keys))
         .applyInPandas(lambda a, b: fn(a, b), schema=_OUT_SCHEMA)
     )
+    if n_iblocks == 1:
+        # Each user met every item in one group: its ranks are final.
+        return winners.select("user", "rank", "item", "prediction", "score")
     order_col = F.col("score") if metric in ("cosine", "dot_double") else F.col("prediction")
     w = Window.partitionBy("user").orderBy(order_col.desc(), F.col("item").asc())
     ranked = winners.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
