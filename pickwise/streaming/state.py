@@ -15,32 +15,45 @@ def _update(key, batches, state):
     """Fold a user's new records into its state and emit the running totals.
 
     Each ``seq`` counts once, at its earliest delivery (smallest batch_id);
-    the state keeps the user's counted seqs and distinct items.
+    the state keeps the user's counted seqs and distinct items as sorted
+    arrays, so merging a batch is a few vectorised set operations.
     """
     (user,) = key
+    frames = [b for b in batches if len(b)]
     if state.exists:
         seqs, items, first, last = state.get
-        seen = set(seqs)
-        item_set = set(items)
+        seqs = np.asarray(seqs, dtype=np.int64)
+        items = np.asarray(items, dtype=np.int64)
+        first = pd.Timestamp(first)
+        last = pd.Timestamp(last)
     else:
-        seen, item_set, first, last = set(), set(), None, None
-    frames = [b for b in batches if len(b)]
+        seqs = np.empty(0, dtype=np.int64)
+        items = np.empty(0, dtype=np.int64)
+        first = last = None
     if frames:
-        rows = pd.concat(frames).sort_values(["seq", "batch_id"], kind="stable").drop_duplicates("seq")
-        rows = rows[~rows["seq"].isin(seen)]
-        if len(rows):
-            seen.update(int(s) for s in rows["seq"])
-            item_set.update(int(i) for i in rows["item"])
-            lo, hi = rows["arrived_at"].min(), rows["arrived_at"].max()
-            first = lo if first is None or lo < pd.Timestamp(first) else first
-            last = hi if last is None or hi > pd.Timestamp(last) else last
-    state.update((sorted(seen), sorted(item_set), pd.Timestamp(first), pd.Timestamp(last)))
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seq = rows["seq"].to_numpy(dtype=np.int64)
+        order = np.lexsort((rows["batch_id"].to_numpy(dtype=np.int64), seq))
+        seq = seq[order]
+        lead = np.ones(len(seq), dtype=bool)
+        lead[1:] = seq[1:] != seq[:-1]
+        picked = order[lead]
+        fresh = ~np.isin(seq[lead], seqs, assume_unique=True)
+        picked = picked[fresh]
+        if len(picked):
+            seqs = np.union1d(seqs, rows["seq"].to_numpy(dtype=np.int64)[picked])
+            items = np.union1d(items, rows["item"].to_numpy(dtype=np.int64)[picked])
+            arrived = rows["arrived_at"].iloc[picked]
+            lo, hi = arrived.min(), arrived.max()
+            first = lo if first is None or lo < first else first
+            last = hi if last is None or hi > last else last
+    state.update((seqs.tolist(), items.tolist(), first, last))
     yield pd.DataFrame({
         "user": [np.int32(user)],
-        "ratings": [len(seen)],
-        "items": [len(item_set)],
-        "first_arrived": [pd.Timestamp(first)],
-        "last_arrived": [pd.Timestamp(last)],
+        "ratings": [len(seqs)],
+        "items": [len(items)],
+        "first_arrived": [first],
+        "last_arrived": [last],
     })
 
 
