@@ -5,8 +5,9 @@ is one group of a ``cogroup``; the group's scores are one matrix product in
 numpy and only the best K per user leave the task, so the full score matrix
 is never materialised as rows. When the catalog spans several item blocks the
 per-block winners (K per block, a bounded number) are merged with a ranking
-window. Block sizes come from the row counts, so a group's memory is bounded
-whatever the data size, and no key can skew it (each user and item is one row).
+window. Block counts come from the row counts (:func:`block_counts`), so a
+group's memory is bounded whatever the data size, the copies of either side
+stay balanced, and no key can skew a group (each user and item is one row).
 
 Scores are FLOAT dot products computed exactly in DOUBLE; ranks order by score
 descending, ties by smaller item id. Vectors holding a null never pair, and
@@ -25,11 +26,32 @@ from pyspark.sql import types as T
 
 from pickwise.functions import vectors
 
-# Items per item block and scored cells per user chunk inside a task.
-ITEM_BLOCK_ROWS = 8192
+# Most items one task holds (memory bound) and scored cells per user chunk.
+ITEM_BLOCK_ROWS = 1_000_000
 CHUNK_CELLS = 4_000_000
-# Users per user block (bounds the Arrow batch handed to one task).
-USER_BLOCK_ROWS = 20_000
+# Most users in one block (bounds the Arrow batch handed to one task).
+USER_BLOCK_ROWS = 200_000
+# Scored pairs one group should hold, and the item rows that may be copied to
+# user blocks in total before items are split into several blocks.
+CELLS_PER_GROUP = 2_000_000_000
+ITEM_COPY_BUDGET = 50_000_000
+
+
+def block_counts(n_users: int, n_items: int, parallelism: int) -> tuple[int, int]:
+    """User and item block counts for scoring every (user, item) pair.
+
+    Enough groups to use every core and bound each group's work; items are
+    split only when copying the whole catalog to every user block would
+    cost more than the budget, and then so that the copies of users and of
+    items roughly balance (n_iblocks / n_ublocks ~ n_items / n_users).
+    """
+    groups = max(parallelism, math.ceil(n_users * n_items / CELLS_PER_GROUP))
+    n_iblocks = max(1, math.ceil(n_items / ITEM_BLOCK_ROWS))
+    if n_items * groups > ITEM_COPY_BUDGET:
+        n_iblocks = max(n_iblocks, round(math.sqrt(groups * n_items / max(1, n_users))))
+    n_iblocks = min(n_iblocks, n_items)
+    n_ublocks = max(math.ceil(groups / n_iblocks), math.ceil(n_users / USER_BLOCK_ROWS), 1)
+    return n_ublocks, n_iblocks
 
 _OUT_SCHEMA = T.StructType([
     T.StructField("user", T.LongType()),
@@ -176,9 +198,8 @@ def top_k(
     n_items = it.count()
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], "user bigint, rank int, item bigint, prediction float, score double")
-    n_iblocks = max(1, math.ceil(n_items / ITEM_BLOCK_ROWS))
     parallelism = max(1, spark.sparkContext.defaultParallelism)
-    n_ublocks = max(parallelism, math.ceil(n_users / USER_BLOCK_ROWS))
+    n_ublocks, n_iblocks = block_counts(n_users, n_items, parallelism)
     u_blocks = u.withColumn("ublock", F.pmod(F.xxhash64("user"), F.lit(n_ublocks))).withColumn(
         "iblock", F.explode(F.sequence(F.lit(0), F.lit(n_iblocks - 1)))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import preferences
+from pickwise.operators import observations as obs
 from pickwise.operators import scoring
 from pickwise.plans import inputs
 from pickwise.plans.ingest import STREAM_RECORDS_SQL
@@ -97,8 +98,17 @@ def score_observed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_predictions_for_user(spark: SparkSession, data_dir: str, user: int = 1000042, limit: int = 20) -> DataFrame:
-    """One customer's scored purchases, best first, as the batch job previews them."""
-    return scoring.ranked_for_user(score_observed_pairs(spark, data_dir), user, limit)
+    """One customer's scored purchases, best first, as the batch job previews them.
+
+    The customer filter is applied to the order lines themselves, where the
+    Parquet scan can use it (the INT ``user`` column is a narrowing cast that
+    the scan cannot filter on).
+    """
+    uf, itf = inputs.factors(spark, data_dir)
+    lines = inputs.table(spark, data_dir, "purchase_lines").where(F.col("customer_id") == F.lit(user))
+    observed = obs.observations_from_purchases(lines)
+    scored = scoring.score_pairs(observed, uf.where(F.col("id") == F.lit(user)), itf, cold_start="nan")
+    return scoring.ranked_for_user(scored, user, limit)
 
 
 def cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,14 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(topk, "USER_BLOCK_ROWS", 5)
 
 
+def test_block_counts_balance_copies():
+    assert topk.block_counts(9_000, 4_000, 8) == (8, 1)
+    n_u, n_i = topk.block_counts(100_000_000, 1_000_000, 4000)
+    assert n_u * n_i >= 4000 and 1 < n_i < 100
+    copies = 100_000_000 * n_i + 1_000_000 * n_u
+    assert copies < 100_000_000 * 123  # far below splitting items by a fixed small block size
+
+
 def test_exact_lists_match_bruteforce(spark, small_blocks):
     rng = np.random.default_rng(7)
     users = random_factors(rng, 23, 4, 1000)
