@@ -88,6 +88,41 @@ def top_k_for_stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.recommend(uf, itf, k=10, users=active)
 
 
+def popularity_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's 10 most popular products not yet bought: a fallback list.
+
+    Popularity is a product's number of distinct customers with a positive
+    purchase sum; it needs no factor model, so it covers new customers and
+    products the model has not seen. Ties go to the smaller product id.
+    """
+    from pickwise.operators import evaluation
+
+    observed = inputs.purchase_observations(spark, data_dir)
+    customers = observed.select("user").distinct()
+    lists = evaluation.popularity_lists(observed, customers, k=10)
+    return lists.select(
+        F.col("user").cast("int").alias("user"), "rank", F.col("item").cast("int").alias("item"),
+        F.col("prediction").cast("bigint").alias("buyers"),
+    )
+
+
+POPULARITY_TOP_K_SQL = """
+WITH o AS (
+  SELECT customer_id::INT AS "user", product_id::INT AS item, sum(quantity) AS preference
+  FROM (SELECT DISTINCT ON (line_id) line_id, customer_id, product_id, quantity FROM purchase_lines)
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+    AND customer_id BETWEEN -2147483648 AND 2147483647 AND product_id BETWEEN -2147483648 AND 2147483647
+  GROUP BY 1, 2
+), pop AS (SELECT item, count(DISTINCT "user") FILTER (WHERE preference > 0) AS buyers FROM o GROUP BY 1),
+u AS (SELECT DISTINCT "user" FROM o),
+c AS (
+  SELECT u."user", pop.item, pop.buyers FROM u JOIN pop ON true
+  WHERE NOT EXISTS (SELECT 1 FROM o WHERE o."user" = u."user" AND o.item = pop.item)
+), r AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY buyers DESC, item) AS rank FROM c)
+SELECT "user", rank::INT AS rank, item, buyers::BIGINT AS buyers FROM r WHERE rank <= 10
+"""
+
+
 def approx_top_k_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 10 best products per customer, using partial selection instead of a full sort."""
     uf, itf = inputs.factors(spark, data_dir)

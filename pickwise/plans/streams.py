@@ -9,7 +9,6 @@ processing-time trigger (see :func:`pickwise.streaming.runner.run_batches`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickwise.operators import training
 from pickwise.plans import inputs

@@ -3,7 +3,6 @@
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from pickwise.functions import parsing
 from pickwise.operators.ratings import latest_stream_rating
@@ -109,3 +108,33 @@ def test_word_counts_per_batch(spark, scratch):
     assert got[(0, "1:10:4.0")] == 1 and got[(1, "1:10:4.0")] == 1
     assert got[(2, "")] == 1
     assert sum(v for (b, _), v in got.items() if b == 0) == 4
+
+
+def test_trending_stream_emits_windows_after_the_watermark(spark, scratch):
+    import datetime
+
+    from pickwise.streaming import event_time
+
+    folder = os.path.join(scratch, "events")
+    hour = datetime.datetime(2026, 7, 1, 10, tzinfo=datetime.timezone.utc)
+    batches = [
+        [(1, 7, hour + datetime.timedelta(minutes=5)), (2, 7, hour + datetime.timedelta(minutes=6)), (3, 8, hour + datetime.timedelta(minutes=7))],
+        [(4, 8, hour + datetime.timedelta(hours=2))],  # moves the watermark past the first window
+        [(6, 9, hour + datetime.timedelta(hours=4))],
+    ]
+    for b, rows in enumerate(batches):
+        df = spark.createDataFrame([(s, b, i, t) for s, i, t in rows], "seq bigint, batch_id bigint, item int, sent_at timestamp")
+        df.coalesce(1).write.parquet(f"{folder}/b{b}")
+        time.sleep(1.1)  # distinct file times keep the batches in order
+    src = spark.readStream.schema("seq bigint, batch_id bigint, item int, sent_at timestamp").option(
+        "maxFilesPerTrigger", 1
+    ).option("recursiveFileLookup", "true").parquet(folder)
+    out = []
+    q = event_time.trending_stream(src).writeStream.outputMode("append").foreachBatch(
+        lambda df, e: out.extend((e, r["window_start"].hour, r["item"], r["ratings"]) for r in df.collect())
+    ).option("checkpointLocation", os.path.join(scratch, "checkpoint")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    emitted = {(h, i): (e, n) for e, h, i, n in out}
+    assert emitted[(10, 7)][1] == 2 and emitted[(10, 8)][1] == 1
+    assert emitted[(10, 7)][0] >= 1  # not before a later event moved the watermark
+    assert (14, 9) not in emitted  # its window never closed
