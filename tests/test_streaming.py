@@ -138,3 +138,40 @@ def test_trending_stream_emits_windows_after_the_watermark(spark, scratch):
     assert emitted[(10, 7)][1] == 2 and emitted[(10, 8)][1] == 1
     assert emitted[(10, 7)][0] >= 1  # not before a later event moved the watermark
     assert (14, 9) not in emitted  # its window never closed
+
+
+def test_sessions_span_buckets_and_match_a_sequential_scan(spark):
+    import datetime
+    import random
+
+    from pickwise.streaming import event_time
+
+    rng = random.Random(3)
+    t0 = datetime.datetime(2026, 7, 1, 0, 0, tzinfo=datetime.timezone.utc)
+    rows = []
+    for user in (1, 2, 3):
+        t = t0
+        for n in range(120 if user == 1 else 15):
+            # user 1 is busy: short gaps keep one session running across many hours
+            step = rng.choice([1, 5, 29, 30, 31, 90]) if user != 1 else rng.choice([1, 10, 29])
+            t = t + datetime.timedelta(minutes=step)
+            rows.append((user, n % 7, t))
+    df = spark.createDataFrame(rows, "user int, item int, sent_at timestamp")
+    got = sorted((r["user"], r["session_start"], r["ratings"], r["items"]) for r in event_time.sessions(df).collect())
+    want = []
+    for user in (1, 2, 3):
+        mine = sorted((t, i) for u, i, t in rows if u == user)
+        start, last, n, items = None, None, 0, set()
+        for t, i in mine:
+            if last is not None and t - last < datetime.timedelta(minutes=30):
+                n += 1
+                items.add(i)
+            else:
+                if start is not None:
+                    want.append((user, start, n, len(items)))
+                start, n, items = t, 1, {i}
+            last = t
+        want.append((user, start, n, len(items)))
+    assert [(u, s.replace(tzinfo=None), n, k) for u, s, n, k in got] == [
+        (u, s.astimezone(datetime.timezone.utc).replace(tzinfo=None), n, k) for u, s, n, k in sorted(want)
+    ]
