@@ -18,6 +18,11 @@ def tokenize(lines: DataFrame, value: str = "value") -> DataFrame:
     return kept.select("*", F.explode(words).alias("word")).drop(value)
 
 
+def count_words(words: DataFrame, by=("batch_id",)) -> DataFrame:
+    """Occurrences of each word (case-sensitive), per ``by`` group."""
+    return words.groupBy(*by, "word").count()
+
+
 def describe_rating(item: Column, user: Column, preference: Column) -> Column:
     """``item: <item> user: <user> rating: <preference>`` with correct labels.
 

@@ -49,6 +49,33 @@ def observations_from_purchases(purchase_lines: DataFrame, deduplicated: bool =
     )
 
 
+def observations_from_baskets(df: DataFrame, user: str, item: str, quantity: str | None = None) -> DataFrame:
+    """r(user, item) from basket lines: the number of lines, or the sum of ``quantity``.
+
+    Rows with a null id (or null quantity when summing) are ignored. A hash
+    aggregate with map-side combining, so hot users or items do not skew it.
+    """
+    rows = df.where(F.col(user).isNotNull() & F.col(item).isNotNull())
+    if quantity is None:
+        value = F.count(F.lit(1)).cast("float")
+    else:
+        rows = rows.where(F.col(quantity).isNotNull())
+        value = F.sum(F.col(quantity).cast("double")).cast("float")
+    return rows.groupBy(F.col(user).cast("int").alias("user"), F.col(item).cast("int").alias("item")).agg(
+        value.alias("preference")
+    )
+
+
+def to_observations(df: DataFrame) -> DataFrame:
+    """The first three columns, by position, as ``user INT, item INT, preference FLOAT``."""
+    first, second, third = df.columns[:3]
+    return df.select(
+        F.col(first).cast("int").alias("user"),
+        F.col(second).cast("int").alias("item"),
+        F.col(third).cast("float").alias("preference"),
+    )
+
+
 def sum_observations(observations: DataFrame) -> DataFrame:
     """Sum repeated (user, item) lines into one FLOAT preference per pair."""
     return observations.groupBy("user", "item").agg(F.sum("preference").cast("float").alias("preference"))

@@ -47,6 +47,11 @@ def unknown_sides(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     )
 
 
+def for_user(df: DataFrame, user: int) -> DataFrame:
+    """One user's rows; Catalyst pushes the filter below joins towards the scans."""
+    return df.where(F.col("user") == F.lit(user))
+
+
 def ranked_for_user(scored: DataFrame, user: int, limit: int = 20) -> DataFrame:
     """One user's non-NaN scores, best first (ties by smaller item), with rank 1..n.
 
@@ -54,7 +59,7 @@ def ranked_for_user(scored: DataFrame, user: int, limit: int = 20) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    rows = scored.where((F.col("user") == F.lit(user)) & ~F.isnan("prediction"))
+    rows = for_user(scored, user).where(~F.isnan("prediction"))
     w = Window.partitionBy("user").orderBy(F.col("prediction").desc(), F.col("item").asc())
     ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     return ranked.select("rank", "user", "item", "preference", "prediction")

@@ -170,35 +170,16 @@ TUNE_ALPHAS = (1.0, 40.0)
 
 
 def tune_grid(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
-    """Implicit ALS over rank x lambda x alpha, compared by precision at 10 on held-out purchases.
-
-    The grid is a handful of settings; up to ``parallelism`` of them are
-    fitted and evaluated at once from driver threads (each fit and
-    evaluation is a distributed job), as MLlib's tuning estimators do.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
+    """Implicit ALS over rank x lambda x alpha, compared by precision at 10 on held-out purchases."""
     train, test = _holdout(spark, data_dir)
     train = train.persist()
-    users, positives = _evaluated_users(train, test)
-    users = users.persist()
-    positives = positives.persist()
-    own = train.select("user", "item").persist()
-
-    def evaluate(setting):
-        rank, reg, alpha = setting
-        model = training.fit(train, rank=rank, reg_param=reg, alpha=alpha, max_iter=5, seed=42, implicit=True)
-        lists = topk.recommend(model.user_factors, model.item_factors, k=10, users=users, exclude=own)
-        m = evaluation.ranking_metrics(lists, positives, users, k=10).first()
-        model.user_factors.unpersist()
-        model.item_factors.unpersist()
-        return rank, float(reg), float(alpha), m["users"], m["precision_at_10"]
-
-    grid = list(itertools.product(TUNE_RANKS, TUNE_REGS, TUNE_ALPHAS))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(evaluate, grid))
-    for df in (train, users, positives, own):
-        df.unpersist()
+    grid = [
+        {"rank": r, "reg_param": reg, "alpha": a}
+        for r, reg, a in itertools.product(TUNE_RANKS, TUNE_REGS, TUNE_ALPHAS)
+    ]
+    results = evaluation.tune(train, test, grid, k=10, parallelism=parallelism, max_iter=5, seed=42, implicit=True)
+    train.unpersist()
+    rows = [(r["rank"], float(r["reg_param"]), float(r["alpha"]), r["users"], r["precision_at_10"]) for r in results]
     return spark.createDataFrame(rows, "rank int, reg_param double, alpha double, users bigint, precision_at_10 double")
 
 

@@ -34,6 +34,23 @@ def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+OBSERVATION_SCHEMA = "user INT, item INT, preference DOUBLE"
+
+
+def read_observations(spark: SparkSession, path: str, sep: str = ":", schema: str | None = OBSERVATION_SCHEMA,
+                      mode: str = "DROPMALFORMED") -> DataFrame:
+    """Fast path for trusted observation files: Spark's CSV reader with a header.
+
+    Each file's first line is skipped as its header. With the default
+    schema, lines that do not parse are dropped (``mode``); use
+    :func:`read_observation_files` with the parsing functions to keep and
+    explain them instead. ``schema=None`` infers types (an extra pass).
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("mode", mode)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def read_lines(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:
     """Open an unbounded stream of text lines with a ``value`` column.
 

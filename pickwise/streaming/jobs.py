@@ -93,7 +93,7 @@ def word_count_handler(store_path: str, show: int = 0):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         words = text.tokenize(_with_batch(batch, epoch).select("batch_id", "value"))
-        counts = words.groupBy("batch_id", "word").count()
+        counts = text.count_words(words)
         counts.write.mode("overwrite").parquet(f"{store_path}/epoch={epoch}")
         if show:
             counts.orderBy("batch_id", F.col("count").desc(), "word").show(show, truncate=False)

@@ -48,3 +48,28 @@ def test_text_line_stream_with_progress_reports(spark, scratch):
         spark.streams.removeListener(reporter)
     assert sorted(seen) == [1, 2, 3]
     assert any("batch" in m for m in messages)
+
+
+def test_trusted_observation_files_with_the_csv_reader(spark, scratch):
+    from pickwise.operators.observations import to_observations
+    from pickwise.sources.lines import read_observations
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("user:item:preference\n1:10:4.0000\n2:20:1\nbroken:line:x\n")
+    df = read_observations(spark, folder)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 10, 4.0), (2, 20, 1.0)]
+    assert dict(to_observations(df).dtypes) == {"user": "int", "item": "int", "preference": "float"}
+
+
+def test_baskets_count_or_sum(spark):
+    from pickwise.operators.observations import observations_from_baskets
+
+    df = spark.createDataFrame(
+        [(1, 10, 2.0), (1, 10, 3.0), (1, 11, None), (None, 10, 1.0)], "c bigint, p bigint, q double"
+    )
+    counted = {(r["user"], r["item"]): r["preference"] for r in observations_from_baskets(df, "c", "p").collect()}
+    summed = {(r["user"], r["item"]): r["preference"] for r in observations_from_baskets(df, "c", "p", "q").collect()}
+    assert counted == {(1, 10): 2.0, (1, 11): 1.0}
+    assert summed == {(1, 10): 5.0}
