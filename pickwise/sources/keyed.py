@@ -82,7 +82,11 @@ class KeyedStore:
         meta = self.tables[name]
         values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
         rows = latest_by_key(df.select(*meta["schema"].fieldNames()), meta["key"], meta["order"], values, keep=meta["keep"])
-        rows.write.mode("overwrite").parquet(f"{self.log_path(name)}/part_run={run_id}/part_epoch={epoch}")
+        # Files sorted by key give tight row-group statistics, so a lookup of
+        # one key (WHERE user = ...) skips most of the log.
+        rows.sortWithinPartitions(*meta["key"]).write.mode("overwrite").parquet(
+            f"{self.log_path(name)}/part_run={run_id}/part_epoch={epoch}"
+        )
 
     def is_empty(self, name: str) -> bool:
         return self.log(name).where(F.col("part_run") >= 0).limit(1).count() == 0
@@ -92,7 +96,7 @@ class KeyedStore:
         if not self.is_empty(name):
             raise RuntimeError(f"{self.database}.{name} is not empty; refusing to write")
         meta = self.tables[name]
-        df.select(*meta["schema"].fieldNames()).write.mode("overwrite").parquet(
+        df.select(*meta["schema"].fieldNames()).sortWithinPartitions(*meta["key"]).write.mode("overwrite").parquet(
             f"{self.log_path(name)}/part_run={run_id}/part_epoch=0"
         )
 
