@@ -208,7 +208,9 @@ def daily_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFram
     one step and the fitted model is kept for later scoring.
     """
     root = new_run_folder(spark, "daily-refresh")
-    history = obs.observations_from_purchases(obs.dedupe_purchase_lines(inputs.table(spark, data_dir, "purchase_lines")), deduplicated=True)
+    # Copies are dropped on the four columns the observations use: the same
+    # lines as a full-row dedupe, with a narrower shuffle.
+    history = obs.observations_from_purchases(inputs.table(spark, data_dir, "purchase_lines"))
     training_input = obs.training_set(history, recent_ratings(spark, data_dir), "replace")
     model = training.fit(training_input, **training.DEFAULT_PARAMS)
     model.save(f"{root}/model")
