@@ -119,3 +119,70 @@ def test_approx_similar_items_recall(spark, small):
         e = set(exact.loc[exact["item"] == item, "neighbor"])
         hits += sum(1 for n, c in zip(g["neighbor"], g["cosine"]) if n in e or abs(c - tenth[item]) < 1e-9)
     assert hits >= 0.9 * len(exact)
+
+
+def factor_maps(df):
+    rows = df.collect()
+    users = {r["id"]: np.array(r["features"], dtype=np.float64) for r in rows if r["side"] == "user"}
+    items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in rows if r["side"] == "item"}
+    return users, items
+
+
+def training_pairs(spark, small):
+    return inputs.file_observations(spark, small).toPandas()
+
+
+def test_fitted_implicit_factors_solve_their_normal_equations(spark, small):
+    users, items = factor_maps(models.fit_implicit_factors(spark, small))
+    pairs = training_pairs(spark, small)
+    assert set(users) == set(pairs["user"]) and set(items) == set(pairs["item"])
+    y = np.stack(list(items.values()))
+    worst = 0.0
+    for user, g in list(pairs.groupby("user"))[:60]:
+        a = y.T @ y
+        b = np.zeros(y.shape[1])
+        n = 0
+        for i, r in zip(g["item"], g["preference"]):
+            a += abs(r) * np.outer(items[i], items[i])
+            if r > 0:
+                b += (1 + r) * items[i]
+                n += 1
+        a += 0.01 * n * np.eye(len(b))
+        worst = max(worst, np.linalg.norm(a @ users[user] - b) / max(np.linalg.norm(b), 1e-12))
+    assert worst < 1e-3
+
+
+def test_fitted_explicit_factors_solve_their_normal_equations(spark, small):
+    users, items = factor_maps(models.fit_explicit_factors(spark, small))
+    pairs = training_pairs(spark, small)
+    worst = 0.0
+    for user, g in list(pairs.groupby("user"))[:60]:
+        ys = np.stack([items[i] for i in g["item"]])
+        a = ys.T @ ys + 0.01 * len(g) * np.eye(ys.shape[1])
+        b = ys.T @ g["preference"].to_numpy(dtype=np.float64)
+        worst = max(worst, np.linalg.norm(a @ users[user] - b) / max(np.linalg.norm(b), 1e-12))
+    assert worst < 1e-3
+
+
+def test_batch_scores_are_finite_exactly_for_trained_ids(spark, small):
+    from pickwise.operators import observations as obs
+
+    got = models.batch_recommendations(spark, small, show=0).toPandas()
+    split = obs.hash_split(inputs.file_observations(spark, small)).toPandas()
+    train, test = split[split["subset"] == "train"], split[split["subset"] == "test"]
+    assert sorted(zip(got["user"], got["item"])) == sorted(zip(test["user"], test["item"]))
+    trained = got["user"].isin(set(train["user"])) & got["item"].isin(set(train["item"]))
+    assert (np.isfinite(got["prediction"]) == trained).all()
+
+
+def test_stream_scores_are_finite_exactly_for_trained_ids(spark, small):
+    from pickwise.plans import streams
+
+    got = streams.stream_predictions(spark, small).toPandas()
+    expected = streams.upsert_user_ratings(spark, small).toPandas()
+    merged = got.merge(expected, on=["user", "item"], suffixes=("", "_want"))
+    assert len(merged) == len(got) == len(expected)
+    assert np.allclose(merged["preference"], merged["preference_want"])
+    pairs = training_pairs(spark, small)
+    trained = got["user"].isin(set(pairs["user"])) & got["item"].isin(set(pairs["item"]))
+    assert (np.isfinite(got["prediction"]) == trained).all()
