@@ -9,7 +9,13 @@ from pickwise.functions import vectors
 from pickwise.operators.joins import bounded_broadcast
 
 
-def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, cold_start: str = "nan") -> DataFrame:
+def score_pairs(
+    pairs: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    cold_start: str = "nan",
+    broadcast_items: bool | None = None,
+) -> DataFrame:
     """Add ``prediction`` = x(user) · y(item) as FLOAT to every pair.
 
     ``cold_start='nan'`` keeps pairs that cannot be scored (unknown id, vectors
@@ -17,15 +23,19 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
     The row's own preference has no effect. Item factors (the catalog) are
     broadcast only below a checked row count; user factors are joined by
     shuffle and AQE converts or splits skewed partitions at run time.
+    ``broadcast_items`` skips the row count when the caller already knows
+    whether the catalog is small (a stream decides once, not every batch).
     """
     if cold_start not in ("nan", "drop"):
         raise ValueError("cold_start must be 'nan' or 'drop'")
     how = "inner" if cold_start == "drop" else "left"
     uf = user_factors.select(F.col("id").alias("_uid"), F.col("features").alias("_uf"))
     itf = item_factors.select(F.col("id").alias("_iid"), F.col("features").alias("_if"))
-    joined = pairs.join(uf, pairs["user"] == F.col("_uid"), how).join(
-        bounded_broadcast(itf), F.col("item") == F.col("_iid"), how
-    )
+    if broadcast_items is None:
+        itf = bounded_broadcast(itf)
+    elif broadcast_items:
+        itf = F.broadcast(itf)
+    joined = pairs.join(uf, pairs["user"] == F.col("_uid"), how).join(itf, F.col("item") == F.col("_iid"), how)
     if cold_start == "drop":
         joined = joined.where(vectors.dot(F.col("_uf"), F.col("_if")).isNotNull())
     return joined.withColumn("prediction", vectors.score(F.col("_uf"), F.col("_if"))).drop(

@@ -9,11 +9,13 @@ folder, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import parsing, text
 from pickwise.operators import scoring
+from pickwise.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from pickwise.sources.keyed import KeyedStore
 
 RATINGS_SCHEMA = "user int, item int, preference float, batch_id bigint, seq bigint"
@@ -59,18 +61,23 @@ def scoring_handler(
 ):
     """Handler scoring each batch and upserting ``predictions``.
 
-    With ``store_ratings`` the batch first goes to ``user_ratings``. The batch
-    is persisted for the two writes and released in ``finally``. Both writes
-    are idempotent per epoch, so a replay after a failure between them leaves
-    both tables as if the batch ran once.
+    The model is loaded once: both factor tables are persisted when the
+    handler is built and the catalog's broadcast check runs once. With
+    ``store_ratings`` the batch first goes to ``user_ratings``. The batch is
+    persisted for the two writes and released in ``finally``. Both writes
+    are idempotent per epoch, so a replay after a failure between them
+    leaves both tables as if the batch ran once.
     """
+    user_factors = user_factors.persist(StorageLevel.MEMORY_AND_DISK)
+    item_factors = item_factors.persist(StorageLevel.MEMORY_AND_DISK)
+    small_catalog = row_count_at_most(item_factors, DEFAULT_BROADCAST_ROWS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         ratings = ratings_of(batch, epoch).persist()
         try:
             if store_ratings:
                 store.upsert(ratings, "user_ratings", epoch, run_id)
-            scored = scoring.score_pairs(ratings, user_factors, item_factors)
+            scored = scoring.score_pairs(ratings, user_factors, item_factors, broadcast_items=small_catalog)
             store.upsert(scored, "predictions", epoch, run_id)
             if show:
                 scored.select("user", "item", "preference", "prediction").show(show, truncate=False)
