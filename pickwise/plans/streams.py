@@ -130,10 +130,18 @@ def stream_ratings_and_predictions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts of each micro-batch of streamed lines, each batch counted on its own."""
+    """Word counts of each micro-batch of streamed lines, each batch counted on its own.
+
+    Counts are stored per micro-batch folder (a replay overwrites its own
+    folder) and summed per source batch on read, so a source batch that
+    spans two micro-batches still gets one row per word.
+    """
+    from pyspark.sql import functions as F
+
     root = new_run_folder(spark, "word-counts")
     runner.run_to_end(_stream(spark, data_dir), jobs.word_count_handler(f"{root}/counts", show=20), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts").select("batch_id", "word", "count")
+    counts = spark.read.parquet(f"{root}/counts")
+    return counts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
