@@ -175,3 +175,22 @@ def test_sessions_span_buckets_and_match_a_sequential_scan(spark):
     assert [(u, s.replace(tzinfo=None), n, k) for u, s, n, k in got] == [
         (u, s.astimezone(datetime.timezone.utc).replace(tzinfo=None), n, k) for u, s, n, k in sorted(want)
     ]
+
+
+def test_prefix_maximum_over_batches_crosses_blocks(spark, monkeypatch):
+    import datetime
+
+    from pickwise.streaming import event_time
+
+    monkeypatch.setattr(event_time, "BATCH_BLOCK", 3)
+    base = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
+    maxima = [5, 2, 9, 1, 1, 12, 3, 4, 20, 0]
+    rows = [(b, base + datetime.timedelta(minutes=m)) for b, m in enumerate(maxima)]
+    df = spark.createDataFrame(rows, "batch_id bigint, _bmax timestamp")
+    got = {r["batch_id"]: r["_earlier"] for r in event_time._earlier_max(df).collect()}
+    for b in range(len(maxima)):
+        want = max(maxima[:b]) if b else None
+        if want is None:
+            assert got[b] is None
+        else:
+            assert got[b].replace(tzinfo=None) == (base + datetime.timedelta(minutes=want)).replace(tzinfo=None)
