@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from pickwise.functions import hashing, preferences
 from pickwise.functions.parsing import INT32_MAX, INT32_MIN, in_range
 
-OBSERVATION_COLUMNS = ("user", "item", "preference")
-
-
 def dedupe_purchase_lines(purchase_lines: DataFrame) -> DataFrame:
     """One row per ``line_id`` (re-sent loads repeat a line exactly), channel tidied.
 

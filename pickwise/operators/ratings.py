@@ -61,10 +61,3 @@ def latest_stream_rating(records: DataFrame) -> DataFrame:
         records.select("user", "item", "preference", "batch_id", "seq"),
         ["user", "item"], ["batch_id", "seq", "preference"], ["preference", "batch_id", "seq"],
     )
-
-
-def first_delivery(records: DataFrame) -> DataFrame:
-    """Each ``seq`` once, at its first delivery (smallest batch_id)."""
-    cols = [c for c in records.columns if c != "seq"]
-    first = F.min_by(F.struct(*cols), F.col("batch_id")).alias("_f")
-    return records.groupBy("seq").agg(first).select("seq", *[F.col(f"_f.{c}").alias(c) for c in cols])

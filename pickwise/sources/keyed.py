@@ -7,7 +7,8 @@ the same rows and changes nothing. The view keeps, per key, the row with the
 largest ordering tuple (``max_by`` of a struct, combined map-side), which is
 what a primary key in a wide-column store computes. SQL readers query the view
 and see every committed batch without a reload. Writes are not atomic for
-concurrent readers; ``compact`` rewrites a log to one row per key.
+concurrent readers. A log is compacted by publishing its latest rows with
+:func:`replace_table`.
 """
 
 from __future__ import annotations
@@ -100,13 +101,6 @@ class KeyedStore:
             f"{self.log_path(name)}/part_run={run_id}/part_epoch=0"
         )
 
-    def compact(self, name: str, run_id: int) -> None:
-        """Rewrite the log as one row per key into a new run folder, read through the view."""
-        meta = self.tables[name]
-        self.current(name).select(*meta["schema"].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.log_path(name)}/part_run={run_id}/part_epoch=0"
-        )
-
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str, database: str = "recommendations") -> DataFrame:
     """Publish ``df`` as a new version folder and repoint ``database.name`` at it in one step.

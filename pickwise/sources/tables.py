@@ -43,16 +43,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
-
-
-def stream_folder(
-    spark: SparkSession,
-    path: str,
-    schema,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Read every Parquet file that lands in ``path`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

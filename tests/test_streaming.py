@@ -194,3 +194,29 @@ def test_prefix_maximum_over_batches_crosses_blocks(spark, monkeypatch):
             assert got[b] is None
         else:
             assert got[b].replace(tzinfo=None) == (base + datetime.timedelta(minutes=want)).replace(tzinfo=None)
+
+
+def test_streaming_sessions_close_after_the_watermark(spark, scratch):
+    import datetime
+
+    from pickwise.streaming import event_time
+
+    folder = os.path.join(scratch, "events")
+    t0 = datetime.datetime(2026, 7, 1, 10, tzinfo=datetime.timezone.utc)
+    batches = [
+        [(1, 7, t0), (1, 8, t0 + datetime.timedelta(minutes=10))],
+        [(1, 7, t0 + datetime.timedelta(hours=3))],  # moves the watermark past the first session
+        [(2, 9, t0 + datetime.timedelta(hours=6))],
+    ]
+    for b, rows in enumerate(batches):
+        spark.createDataFrame(rows, "user int, item int, sent_at timestamp").coalesce(1).write.parquet(f"{folder}/b{b}")
+        time.sleep(1.1)
+    src = spark.readStream.schema("user int, item int, sent_at timestamp").option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    ).parquet(folder)
+    out = []
+    q = event_time.sessions_stream(src).writeStream.outputMode("append").foreachBatch(
+        lambda df, e: out.extend((r["user"], r["ratings"], r["items"]) for r in df.collect())
+    ).option("checkpointLocation", os.path.join(scratch, "checkpoint")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert (1, 2, 2) in out
