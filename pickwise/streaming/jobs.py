@@ -145,7 +145,7 @@ LINES_SCHEMA = "seq bigint, batch_id bigint, sent_at timestamp, arrived_at times
 
 def landing_handler(store: KeyedStore, run_id: int = 0):
     """Handler landing raw lines, each offset (``seq``) once at its first delivery."""
-    store.ensure_table("rating_lines", LINES_SCHEMA, ["seq"], ["batch_id"], keep="first")
+    store.ensure_table("rating_lines", LINES_SCHEMA, ["seq"], ["batch_id"], replace_catalog=True, keep="first")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store.upsert(batch.select("seq", "batch_id", "sent_at", "arrived_at", "value"), "rating_lines", epoch, run_id)
