@@ -124,8 +124,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest ``v=<n>`` folder below ``path``, or None when there is none yet."""
+def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> int | None:
+    """Highest complete ``v=<n>`` folder below ``path``, or None when there is none yet.
+
+    A version is complete once ``v=<n>/<marker>`` exists (the file Spark
+    writes after the last part of a table).
+    """
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -133,7 +137,7 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
         int(st.getPath().getName()[2:])
         for st in fs.listStatus(hpath)
         if st.isDirectory() and st.getPath().getName().startswith("v=")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), marker))
     ]
     return max(versions) if versions else None
 

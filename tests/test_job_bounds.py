@@ -186,3 +186,31 @@ def test_stream_scores_are_finite_exactly_for_trained_ids(spark, small):
     pairs = training_pairs(spark, small)
     trained = got["user"].isin(set(pairs["user"])) & got["item"].isin(set(pairs["item"]))
     assert (np.isfinite(got["prediction"]) == trained).all()
+
+
+def test_restarted_maintainer_reloads_the_last_model(spark, small, scratch):
+    history = inputs.file_observations(spark, small)
+    log = inputs.table(spark, small, "rating_log")
+    first = maintenance.TopKMaintainer(spark, scratch, history, log, retrain_every=1)
+    assert first.model is None
+    first.retrain(epoch=0)
+    again = maintenance.TopKMaintainer(spark, scratch, history, log, retrain_every=1)
+    assert again.model is not None
+    assert again.model.user_factors.count() == first.model.user_factors.count()
+
+
+def test_served_predictions_stay_cached(spark, small):
+    from pickwise.plans import streams
+
+    streams.cache_served_predictions(spark, small)
+    assert spark.catalog.isCached("recommendations.predictions")
+
+
+def test_each_retrain_saves_a_new_model_version(spark, small, scratch):
+    from pickwise.sources.keyed import latest_version
+
+    history = inputs.file_observations(spark, small)
+    m = maintenance.TopKMaintainer(spark, scratch, history, inputs.table(spark, small, "rating_log"))
+    m.retrain(epoch=0)
+    m.retrain(epoch=1)
+    assert latest_version(spark, m.model_path, maintenance.MODEL_MARKER) == 2
