@@ -142,6 +142,19 @@ def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") ->
     return max(versions) if versions else None
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """A version number above every ``v=<n>`` folder, complete or not."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return 1
+    taken = [
+        int(st.getPath().getName()[2:])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith("v=")
+    ]
+    return max(taken, default=0) + 1
+
+
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
     """Write ``df`` as version ``version`` of the versioned table at ``path``.
 
