@@ -82,9 +82,16 @@ def scoring_handler(
             if show:
                 scored.select("user", "item", "preference", "prediction").show(show, truncate=False)
             if log_lines:
-                scored.select(text.describe_rating(F.col("item"), F.col("user"), F.col("preference")).alias("line")).show(
-                    show or 20, truncate=False
+                # One described line per scored record, kept as a log table
+                # (per micro-batch, overwritten on replay); a preview is printed.
+                described = scored.select(
+                    "seq", "batch_id",
+                    text.describe_rating(F.col("item"), F.col("user"), F.col("preference")).alias("line"),
                 )
+                described.write.mode("overwrite").parquet(
+                    f"{store.root}/{store.database}/rating_log_lines/part_run={run_id}/part_epoch={epoch}"
+                )
+                described.select("line").show(show or 20, truncate=False)
         finally:
             ratings.unpersist()
 

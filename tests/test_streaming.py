@@ -220,3 +220,18 @@ def test_streaming_sessions_close_after_the_watermark(spark, scratch):
     ).option("checkpointLocation", os.path.join(scratch, "checkpoint")).trigger(availableNow=True).start()
     q.awaitTermination()
     assert (1, 2, 2) in out
+
+
+def test_described_lines_are_logged_for_every_scored_record(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    write_batches(spark, folder)
+    store = KeyedStore(spark, os.path.join(scratch, "store"), database="stream_log_lines")
+    jobs.ensure_rating_tables(store, replace_catalog=True)
+    uf = spark.createDataFrame([(1, [1.0])], "id int, features array<float>")
+    itf = spark.createDataFrame([(10, [1.0])], "id int, features array<float>")
+    handler = jobs.scoring_handler(store, uf, itf, store_ratings=True, log_lines=True)
+    runner.run_to_end(source(spark, folder), handler, os.path.join(scratch, "checkpoint"))
+    logged = spark.read.parquet(os.path.join(scratch, "store", "stream_log_lines", "rating_log_lines"))
+    records = parsing.stream_ratings(spark.createDataFrame([(s, b, None, None, v) for s, b, v in LINES], SCHEMA))
+    assert logged.count() == records.count()
+    assert "item: 10 user: 1 rating: 4.0" in {r["line"] for r in logged.collect()}
