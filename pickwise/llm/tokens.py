@@ -107,7 +107,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
     for begin, end in zip(cuts, cuts[1:]):
         if end > begin:
-            yield texts.slice(begin, end - begin)
+            yield texts.take(pa.array(np.arange(begin, end)))  # a copy: some Arrow functions misread a slice
 
 
 def _encoder(path: str) -> WordEncoder:

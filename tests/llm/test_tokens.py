@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from pickwise.llm.packing import best_two_fit, document_pieces, pack, packed_documents
 from pickwise.llm.sharding import communication_matrix, document_sizes, shuffle_into_shards
 from pickwise.llm.token_lengths import context_totals, kept_at, length_histogram
-from pickwise.llm.tokens import WordEncoder
+from pickwise.llm.tokens import WordEncoder, slices
 from tests.llm.samples import invented, odd_texts
 
 
@@ -27,6 +27,15 @@ def test_encoder_gives_the_tokenizers_ids(vocabulary):
     assert got == plain_ids(vocabulary, texts)
 
 
+def test_slices_of_a_batch_give_the_same_ids(vocabulary):
+    texts = [text for _, text in odd_texts()] * 3
+    encoder = WordEncoder(vocabulary)
+    parts = list(slices(pa.array(texts), 1000))
+    assert len(parts) > 5
+    got = [x.tolist() for part in parts for ids, ends in [encoder.encode(part)] for x in np.split(ids, ends[:-1])]
+    assert got == plain_ids(vocabulary, texts)
+
+
 def test_histogram_answers_every_limit(odd, none, vocabulary):
     lengths = [len(x) for x in plain_ids(vocabulary, [text for _, text in [*odd_texts(), odd_texts()[0]]])]
     histogram = length_histogram(odd, vocabulary)
