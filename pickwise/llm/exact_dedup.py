@@ -8,7 +8,6 @@ are shuffled and compared byte by byte.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +31,6 @@ def _lower_ascii(text: pa.Array) -> pa.Array:
     return pc.ascii_lower(text)
 
 
-@F.arrow_udf(StringType())
-def _digest(text: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(x).hexdigest() for x in pc.ascii_lower(text).cast(pa.large_binary()).to_pylist()])
-
-
 def _fingerprint(digest: str) -> Column:
     return F.conv(F.substring(digest, 1, FINGERPRINT_BITS // 4), 16, 10).cast("long")
 
@@ -113,13 +107,14 @@ def exact_duplicates(docs: DataFrame, slot_bits: int = 26) -> DataFrame:
     128 MB of bitmaps in each executor) as the corpus grows, so that fewer unique texts are
     compared; the result does not depend on it.
     """
-    plain = texts(docs)
-    digests = plain.select("doc_id", _digest("text").alias("digest")).checkpoint()
+    plain = texts(docs).select("doc_id", _lower_ascii("text").alias("text")).withColumn("digest", F.sha2("text", 256))
+    digests = plain.select("doc_id", "digest").checkpoint()
     pages = repeated_pages(digests.select(_fingerprint("digest").alias("fingerprint")), slot_bits).checkpoint()
     marked = _suspects(digests, pages, slot_bits)
-    compared = _suspects(plain.withColumn("digest", _digest("text")), pages, slot_bits).where("suspect")
     groups = (
-        compared.groupBy("digest", _lower_ascii("text").alias("text"))
+        _suspects(plain, pages, slot_bits)
+        .where("suspect")
+        .groupBy("digest", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("digest", "keep_id", "group_size")
     )
