@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pickwise.llm.workers import per_process
 
 VOCABULARY = "word_bpe_49k.json"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Texts with such characters are encoded as they are: lower-casing a letter may change how it
 # composes with the mark after it, and "<|" may begin a special token.
@@ -40,7 +40,7 @@ class WordEncoder:
     The cache of encoded words is emptied when it holds over ``max_words``.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
