@@ -28,7 +28,7 @@ GRAMS = (2, 3)
 SAME = 0  # the bucket of a word that repeats the one before it
 ACCEPTED = 0.7
 TRAINING_DOCUMENTS = 4000
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -175,14 +175,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
     """The chance that a text is of label 1, read from the whole text; null counts as empty."""
-    key = ("quality", crc32(model.shares.tobytes()), model.bias)
+    version = crc32(model.shares.tobytes()), model.bias
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = per_process(key, dict)
+        seen = per_process("word scores", version, dict)
         for batch in batches:
-            parts = [model.scores(pc.fill_null(part, ""), seen) for part in slices(batch)]
-            yield pa.array(np.concatenate([*parts, np.zeros(0)]))
+            for part in slices(batch):
+                yield pa.array(model.scores(pc.fill_null(part, ""), seen))
 
     return score(text)
 

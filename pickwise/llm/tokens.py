@@ -40,7 +40,7 @@ class WordEncoder:
     The cache of encoded words is emptied when it holds over ``max_words``.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -108,10 +108,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     for begin, end in zip(cuts, cuts[1:]):
         if end > begin:
             yield texts.take(pa.array(np.arange(begin, end)))  # a copy: some Arrow functions misread a slice
+            pa.default_memory_pool().release_unused()
 
 
 def _encoder(path: str) -> WordEncoder:
-    return per_process(("words", path), lambda: WordEncoder(path))
+    return per_process("word encoder", path, lambda: WordEncoder(path))
 
 
 def token_count(text: Column | str, path: str | None = None) -> Column:
@@ -122,8 +123,8 @@ def token_count(text: Column | str, path: str | None = None) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(path)
         for batch in batches:
-            ends = [np.diff(encoder.encode(part)[1], prepend=0) for part in slices(batch)]
-            yield pa.array(np.concatenate(ends) if ends else [], pa.int64())
+            for part in slices(batch):
+                yield pa.array(np.diff(encoder.encode(part)[1], prepend=0), pa.int64())
 
     return count(text)
 
@@ -140,8 +141,8 @@ def token_pieces(text: Column | str, length: int, path: str | None = None, end_i
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(path)
         for batch in batches:
-            parts = [_pieces(*encoder.encode(part), length, end_id) for part in slices(batch)]
-            yield pa.concat_arrays(parts) if parts else _pieces(np.zeros(0, "<u4"), np.zeros(0, int), length, end_id)
+            for part in slices(batch):
+                yield _pieces(*encoder.encode(part), length, end_id)
 
     return cut(text)
 

@@ -10,13 +10,14 @@ from typing import Any
 REGISTRY = "pickwise_worker_state"
 
 
-def per_process(key: tuple, make: Callable[[], Any]) -> Any:
-    """``make()``'s result, made once per process and key.
+def per_process(name: str, version: object, make: Callable[[], Any]) -> Any:
+    """``make()``'s result, kept in the process under ``name`` until another ``version`` is asked for.
 
     The package travels to the workers by value, so its own module variables
     start anew in each task; a module registered by name lives as long as the process.
     """
-    state = sys.modules.setdefault(REGISTRY, types.ModuleType(REGISTRY)).__dict__.setdefault("made", {})
-    if key not in state:
-        state[key] = make()
-    return state[key]
+    made = sys.modules.setdefault(REGISTRY, types.ModuleType(REGISTRY)).__dict__
+    if name not in made or made[name][0] != version:
+        made[name] = None, None  # the old one goes before the new one comes
+        made[name] = version, make()
+    return made[name][1]
