@@ -102,7 +102,7 @@ def popularity_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = evaluation.popularity_lists(observed, customers, k=10)
     return lists.select(
         F.col("user").cast("int").alias("user"), "rank", F.col("item").cast("int").alias("item"),
-        F.col("prediction").cast("bigint").alias("buyers"),
+        "buyers",
     )
 
 

@@ -15,7 +15,8 @@ from pickwise.plans import inputs
 from pickwise.plans.purchases import HASH_SPLIT_SQL
 from pickwise.plans.ratings import recent_ratings
 from pickwise.session import new_run_folder
-from pickwise.sources.keyed import KeyedStore, replace_table
+from pickwise.sources.keyed import KeyedStore, next_version, replace_table
+from pickwise.sources.lines import read_observation_files
 from pickwise.streaming.runner import preview
 
 PREDICTIONS_TABLE_SCHEMA = "user int, item int, preference float, prediction float"
@@ -46,37 +47,50 @@ def _file_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.file_observations(spark, data_dir)
 
 
-def fit_implicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _new_model_path(spark: SparkSession, root: str | None, kind: str) -> str:
+    """Where a fitted model goes: the next version below ``<root>/<kind>-models``."""
+    models = f"{root or new_run_folder(spark, 'models')}/{kind}-models"
+    return f"{models}/v={next_version(spark, models)}"
+
+
+def fit_implicit_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Implicit ALS on the observation file (rank 10, 5 iterations, lambda 0.01, alpha 1, seed 42).
 
     Both factor tables are saved for scoring and restarts; returns ``side, id, features``.
     """
     model = training.fit(_file_training_input(spark, data_dir), **training.DEFAULT_PARAMS)
-    path = new_run_folder(spark, "implicit-model")
+    path = _new_model_path(spark, root, "implicit")
     model.save(path)
     return training.FactorModel.load(spark, path).factor_rows()
 
 
-def fit_explicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_explicit_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Explicit-feedback ALS on the observation file, preferences taken as ratings."""
     params = {**training.DEFAULT_PARAMS, "implicit": False}
     model = training.fit(_file_training_input(spark, data_dir), **params)
-    path = new_run_folder(spark, "explicit-model")
+    path = _new_model_path(spark, root, "explicit")
     model.save(path)
     return training.FactorModel.load(spark, path).factor_rows()
 
 
-def batch_recommendations(spark: SparkSession, data_dir: str, show: int = 20) -> DataFrame:
+def batch_recommendations(
+    spark: SparkSession, data_dir: str, show: int = 20, root: str | None = None, observation_files: str | None = None
+) -> DataFrame:
     """Train on 80% of the observation file, score the other 20%, preview one user, store every score.
 
     The split is the id hash of seed 42. Unknown ids score NaN and are stored.
     The preview is the 20 best rows of the smallest user with a score. The
-    predictions table is created when absent and never overwritten.
+    predictions table is created when absent and never overwritten: with a lasting
+    ``root`` a second call refuses to write. ``observation_files`` names delimited files
+    to train on instead of the ``observation_lines`` table.
     """
-    root = new_run_folder(spark, "batch-recommendations")
+    root = root or new_run_folder(spark, "batch-recommendations")
     store = KeyedStore(spark, root)
     store.ensure_table("predictions", PREDICTIONS_TABLE_SCHEMA, ["user", "item"], ["prediction"], replace_catalog=True)
-    lines = inputs.classified_file_lines(spark, data_dir).persist()
+    if observation_files:
+        lines = parsing.classify_observation_lines(read_observation_files(spark, observation_files)).persist()
+    else:
+        lines = inputs.classified_file_lines(spark, data_dir).persist()
     parsing.observation_rejects(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
     history = obs.sum_observations(parsing.valid_observations(lines))
     inputs.require_rows(history, "observation file")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickwise.operators import observations as obs
 from pickwise.plans import inputs
 from pickwise.session import new_run_folder
-from pickwise.sources.keyed import latest_version, replace_table, write_version
+from pickwise.sources.keyed import complete_versions, next_version, replace_table, write_version
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 PURCHASE_OBSERVATIONS_SQL = """
@@ -67,28 +67,27 @@ CUTOFF = "2026-04-01 00:00:00"
 def incremental_run(spark: SparkSession, root: str, new_lines: DataFrame) -> DataFrame:
     """One incremental run: fold ``new_lines`` into the observations stored under ``root``.
 
-    The store holds versioned folders of the observations (DOUBLE sums) and of
-    the line ids already counted. Lines counted by an earlier run are skipped,
-    so repeating a run changes nothing. Each run writes the next version of
-    both; a crashed run leaves the previous version current.
+    Each run appends one version: the ids of the lines it counted, then their sums per pair
+    (DOUBLE). Lines counted by an earlier run are skipped, so repeating a run adds nothing. A
+    version counts once its sums, written last, are complete; what an interrupted run left is
+    ignored and its lines are counted by the next run. Returns the sums over all versions.
     """
-    obs_path, seen_path = f"{root}/purchase_observations", f"{root}/counted_lines"
-    version = latest_version(spark, obs_path)
-    if version is None or latest_version(spark, seen_path) != version:
-        stored = spark.createDataFrame([], "user int, item int, preference double")
-        seen = spark.createDataFrame([], "line_id bigint")
-        version = -1
-    else:
-        stored = spark.read.parquet(f"{obs_path}/v={version}")
-        seen = spark.read.parquet(f"{seen_path}/v={version}")
-    fresh = new_lines.join(seen, "line_id", "left_anti")
-    merged = obs.merge_observations(stored, fresh)
-    counted = seen.unionByName(fresh.select("line_id")).distinct()
-    write_version(counted, seen_path, version + 1)
-    return write_version(merged, obs_path, version + 1)
-
-
-def incremental_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums_path, seen_path = f"{root}/purchase_observations", f"{root}/counted_lines"
+    done = complete_versions(spark, sums_path)
+    fresh = new_lines
+    if done:
+        seen = spark.read.parquet(*(f"{seen_path}/v={v}" for v in done))
+        fresh = new_lines.join(seen, "line_id", "left_anti")
+    if not done or not fresh.isEmpty():
+        version = max(next_version(spark, sums_path), next_version(spark, seen_path))
+        write_version(fresh.select("line_id").distinct(), seen_path, version)
+        write_version(obs.observations_from_purchases(fresh, value_type="double"), sums_path, version)
+        done.append(version)
+    stored = spark.read.parquet(*(f"{sums_path}/v={v}" for v in done))
+    return stored.groupBy("user", "item").agg(F.sum("preference").alias("preference"))
+
+
+def incremental_observations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stored observations kept current by merging lines loaded since the last run.
 
     Run 1 stores observations of lines loaded before the cutoff; run 2 merges
@@ -97,7 +96,7 @@ def incremental_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = inputs.table(spark, data_dir, "purchase_lines")
     cutoff = F.to_timestamp(F.lit(CUTOFF + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    root = new_run_folder(spark, "incremental")
+    root = root or new_run_folder(spark, "incremental")
     incremental_run(spark, root, lines.where(F.col("loaded_at") < cutoff))
     newer = lines.where(F.col("loaded_at") >= cutoff)
     incremental_run(spark, root, newer)

@@ -141,12 +141,15 @@ def rmse_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTIONS_TABLE_SCHEMA = "user int, item int, preference float, prediction float"
 
 
-def batch_scoring_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out purchase pairs scored with the stored model, written once to the predictions table."""
+def batch_scoring_saved_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Held-out purchase pairs scored with the stored model, written once to the predictions table.
+
+    With a lasting ``root`` a second call refuses to write, as the table then holds rows.
+    """
     uf, itf = inputs.factors(spark, data_dir)
     test = inputs.split_observations(spark, data_dir).where(F.col("subset") == "test").drop("subset")
     scored = scoring.score_pairs(test, uf, itf, cold_start="nan")
-    store = KeyedStore(spark, new_run_folder(spark, "batch-scoring"))
+    store = KeyedStore(spark, root or new_run_folder(spark, "batch-scoring"))
     store.ensure_table("predictions", PREDICTIONS_TABLE_SCHEMA, ["user", "item"], ["prediction"], replace_catalog=True)
     store.write_once(scored, "predictions")
     return store.log("predictions").where(F.col("part_run") >= 0).select("user", "item", "preference", "prediction")

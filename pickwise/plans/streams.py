@@ -2,6 +2,8 @@
 
 Each job reads ``rating_events`` as a file stream (offsets in a checkpoint),
 runs an idempotent micro-batch handler and returns the table it maintains.
+A job that is called again with the same ``root`` goes on from its checkpoint
+and keeps its tables; without one each call starts afresh in a new folder.
 In production the same handlers run on a socket or Kafka source with a
 processing-time trigger (see :func:`pickwise.streaming.runner.run_batches`).
 """
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.operators import training
 from pickwise.plans import inputs
 from pickwise.session import new_run_folder
-from pickwise.sources.keyed import KeyedStore
+from pickwise.sources.keyed import MODEL_MARKER, KeyedStore, complete_versions, next_version
 from pickwise.sources.tables import stream_table
 from pickwise.streaming import jobs, runner
 from pickwise.plans.ingest import STREAM_RECORDS_SQL
@@ -55,17 +57,17 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "rating_events")
 
 
-def upsert_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_user_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest streamed preference per (user, item), upserted every micro-batch."""
-    root = new_run_folder(spark, "user-ratings")
+    root = root or new_run_folder(spark, "user-ratings")
     store = KeyedStore(spark, root)
     jobs.ensure_rating_tables(store, replace_catalog=True)
     runner.run_to_end(_stream(spark, data_dir), jobs.upsert_ratings_handler(store), f"{root}/checkpoint")
     return spark.table("recommendations.user_ratings").select("user", "item", "preference")
 
 
-def _saved_model_stream(spark: SparkSession, data_dir: str, cache: bool = False) -> KeyedStore:
-    root = new_run_folder(spark, "saved-model-stream")
+def _saved_model_stream(spark: SparkSession, data_dir: str, root: str | None = None, cache: bool = False) -> KeyedStore:
+    root = root or new_run_folder(spark, "saved-model-stream")
     store = KeyedStore(spark, root)
     jobs.ensure_rating_tables(store, replace_catalog=True)
     uf, itf = inputs.factors(spark, data_dir)
@@ -76,9 +78,9 @@ def _saved_model_stream(spark: SparkSession, data_dir: str, cache: bool = False)
     return store
 
 
-def stream_predictions_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predictions_saved_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streamed ratings scored with the stored factor model and upserted into predictions."""
-    _saved_model_stream(spark, data_dir)
+    _saved_model_stream(spark, data_dir, root)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
@@ -97,18 +99,20 @@ def serve_user_predictions(spark: SparkSession, data_dir: str, user: int = 10000
     return spark.sql(SERVE_QUERY, args={"user": user})
 
 
-def cache_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cache_served_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The served predictions table, re-cached for SQL readers after every micro-batch."""
-    _saved_model_stream(spark, data_dir, cache=True)
+    _saved_model_stream(spark, data_dir, root, cache=True)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def _fitted_stream(spark: SparkSession, data_dir: str, store_ratings: bool) -> None:
-    root = new_run_folder(spark, "fitted-stream")
-    history = inputs.file_observations(spark, data_dir)
-    model = training.fit(history, **training.DEFAULT_PARAMS)
-    model.save(f"{root}/model")
-    model = training.FactorModel.load(spark, f"{root}/model")
+def _fitted_stream(spark: SparkSession, data_dir: str, root: str | None, store_ratings: bool) -> None:
+    root = root or new_run_folder(spark, "fitted-stream")
+    versions = complete_versions(spark, f"{root}/models", MODEL_MARKER)
+    if not versions:  # a job that goes on keeps the model it began with
+        versions = [next_version(spark, f"{root}/models")]
+        history = inputs.file_observations(spark, data_dir)
+        training.fit(history, **training.DEFAULT_PARAMS).save(f"{root}/models/v={versions[0]}")
+    model = training.FactorModel.load(spark, f"{root}/models/v={versions[-1]}")
     store = KeyedStore(spark, root)
     jobs.ensure_rating_tables(store, replace_catalog=True)
     handler = jobs.scoring_handler(
@@ -117,19 +121,19 @@ def _fitted_stream(spark: SparkSession, data_dir: str, store_ratings: bool) -> N
     runner.run_to_end(_stream(spark, data_dir), handler, f"{root}/checkpoint")
 
 
-def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fit once on the observation file, then score and upsert every streamed rating."""
-    _fitted_stream(spark, data_dir, store_ratings=False)
+    _fitted_stream(spark, data_dir, root, store_ratings=False)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def stream_ratings_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_and_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """As :func:`stream_predictions`, storing each batch in user_ratings first."""
-    _fitted_stream(spark, data_dir, store_ratings=True)
+    _fitted_stream(spark, data_dir, root, store_ratings=True)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word counts of each micro-batch of streamed lines, each batch counted on its own.
 
     Counts are stored per micro-batch folder (a replay overwrites its own
@@ -138,25 +142,25 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    root = new_run_folder(spark, "word-counts")
+    root = root or new_run_folder(spark, "word-counts")
     runner.run_to_end(_stream(spark, data_dir), jobs.word_count_handler(f"{root}/counts", show=20), f"{root}/checkpoint")
     counts = spark.read.parquet(f"{root}/counts")
     return counts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_progress(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per micro-batch: lines in, lines that became ratings, lines rejected, distinct users."""
-    root = new_run_folder(spark, "batch-progress")
+    root = root or new_run_folder(spark, "batch-progress")
     handler = jobs.progress_handler(f"{root}/progress", f"{root}/rejects")
     runner.run_to_end(_stream(spark, data_dir), handler, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/progress").select(
+    return jobs.batch_progress(spark.read.parquet(f"{root}/progress")).select(
         "batch_id", "input_rows", "valid_rows", "rejected_rows", "distinct_users"
     )
 
 
-def ingest_ratings_replayable(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_ratings_replayable(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raw rating lines landed with each source offset exactly once (first delivery kept)."""
-    root = new_run_folder(spark, "landing")
+    root = root or new_run_folder(spark, "landing")
     store = KeyedStore(spark, root)
     handler = jobs.landing_handler(store)
     runner.run_to_end(_stream(spark, data_dir), handler, f"{root}/checkpoint")

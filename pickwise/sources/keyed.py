@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 from pickwise.operators.ratings import latest_by_key
 
 
+# A saved model is complete once its item factors (written last) are.
+MODEL_MARKER = "item_factors/_SUCCESS"
+
+
 class KeyedStore:
     """Keyed tables below ``root``, registered in catalog database ``database``."""
 
@@ -64,6 +68,16 @@ class KeyedStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def run_of(self, query_id: str) -> int:
+        """The number of a stream's run, from 1: kept for the query's checkpoint, and higher for every new one."""
+        folder, fs = _fs(self.spark, f"{self.root}/{self.database}/runs")
+        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+        runs = {own: int(number) for number, own in (name.split("_", 1) for name in names)}
+        if query_id not in runs:
+            runs[query_id] = max(runs.values(), default=0) + 1
+            fs.mkdirs(_fs(self.spark, f"{self.root}/{self.database}/runs/{runs[query_id]}_{query_id}")[0])
+        return runs[query_id]
+
     def log(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.log_path(name))
 
@@ -124,22 +138,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> int | None:
-    """Highest complete ``v=<n>`` folder below ``path``, or None when there is none yet.
+def complete_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+    """The complete ``v=<n>`` folders below ``path``, in order.
 
     A version is complete once ``v=<n>/<marker>`` exists (the file Spark
     writes after the last part of a table).
     """
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
-        return None
-    versions = [
+        return []
+    return sorted(
         int(st.getPath().getName()[2:])
         for st in fs.listStatus(hpath)
         if st.isDirectory() and st.getPath().getName().startswith("v=")
         and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), marker))
-    ]
-    return max(versions) if versions else None
+    )
+
+
+def latest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> int | None:
+    """Highest complete version below ``path``, or None when there is none yet."""
+    return max(complete_versions(spark, path, marker), default=None)
 
 
 def next_version(spark: SparkSession, path: str) -> int:

@@ -63,10 +63,14 @@ def read_lines(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame
     for key, value in options.items():
         reader = reader.option(key, value)
     df = reader.load(path) if path else reader.load()
-    if fmt == "kafka":
-        df = df.select(
-            F.col("offset").alias("seq"),
-            F.col("value").cast("string").alias("value"),
-            F.col("timestamp").alias("arrived_at"),
-        )
-    return df
+    return topic_lines(df) if fmt == "kafka" else df
+
+
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """Kafka messages as lines: ``source`` (topic and partition), ``seq`` (offset in it), ``value``, ``arrived_at``."""
+    return messages.select(
+        F.concat_ws("/", "topic", "partition").alias("source"),
+        F.col("offset").alias("seq"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("arrived_at"),
+    )

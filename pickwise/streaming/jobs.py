@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import parsing, text
 from pickwise.operators import scoring
-from pickwise.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from pickwise.operators.joins import fits_broadcast
 from pickwise.sources.keyed import KeyedStore
 
-RATINGS_SCHEMA = "user int, item int, preference float, batch_id bigint, seq bigint"
-PREDICTIONS_SCHEMA = "user int, item int, preference float, prediction float, batch_id bigint, seq bigint"
-ORDER = ("batch_id", "seq", "preference")
+RATINGS_SCHEMA = "user int, item int, preference float, run_id int, batch_id bigint, seq bigint"
+PREDICTIONS_SCHEMA = "user int, item int, preference float, prediction float, run_id int, batch_id bigint, seq bigint"
+# A later run of a stream wins over an earlier one, whose batch ids may be higher.
+ORDER = ("run_id", "batch_id", "seq", "preference")
 
 
 def _with_batch(df: DataFrame, epoch: int) -> DataFrame:
@@ -41,11 +42,20 @@ def ratings_of(batch: DataFrame, epoch: int) -> DataFrame:
     return parsing.stream_ratings(_with_batch(batch, epoch))
 
 
-def upsert_ratings_handler(store: KeyedStore, run_id: int = 0):
+def run_number(store: KeyedStore, run_id: int | None) -> int:
+    """``run_id``, or else the number of the stream that is calling its handler (0 outside a stream)."""
+    if run_id is not None:
+        return run_id
+    query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return store.run_of(query) if query else 0
+
+
+def upsert_ratings_handler(store: KeyedStore, run_id: int | None = None):
     """Handler upserting each batch's ratings into ``user_ratings``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.upsert(ratings_of(batch, epoch), "user_ratings", epoch, run_id)
+        run = run_number(store, run_id)
+        store.upsert(ratings_of(batch, epoch).withColumn("run_id", F.lit(run)), "user_ratings", epoch, run)
 
     return handle
 
@@ -54,7 +64,7 @@ def scoring_handler(
     store: KeyedStore,
     user_factors: DataFrame,
     item_factors: DataFrame,
-    run_id: int = 0,
+    run_id: int | None = None,
     store_ratings: bool = False,
     show: int = 0,
     log_lines: bool = False,
@@ -70,15 +80,16 @@ def scoring_handler(
     """
     user_factors = user_factors.persist(StorageLevel.MEMORY_AND_DISK)
     item_factors = item_factors.persist(StorageLevel.MEMORY_AND_DISK)
-    small_catalog = row_count_at_most(item_factors, DEFAULT_BROADCAST_ROWS)
+    small_catalog = fits_broadcast(item_factors)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ratings = ratings_of(batch, epoch).persist()
+        run = run_number(store, run_id)
+        ratings = ratings_of(batch, epoch).withColumn("run_id", F.lit(run)).persist()
         try:
             if store_ratings:
-                store.upsert(ratings, "user_ratings", epoch, run_id)
+                store.upsert(ratings, "user_ratings", epoch, run)
             scored = scoring.score_pairs(ratings, user_factors, item_factors, broadcast_items=small_catalog)
-            store.upsert(scored, "predictions", epoch, run_id)
+            store.upsert(scored, "predictions", epoch, run)
             if show:
                 scored.select("user", "item", "preference", "prediction").show(show, truncate=False)
             if log_lines:
@@ -89,7 +100,7 @@ def scoring_handler(
                     text.describe_rating(F.col("item"), F.col("user"), F.col("preference")).alias("line"),
                 )
                 described.write.mode("overwrite").parquet(
-                    f"{store.root}/{store.database}/rating_log_lines/part_run={run_id}/part_epoch={epoch}"
+                    f"{store.root}/{store.database}/rating_log_lines/part_run={run}/part_epoch={epoch}"
                 )
                 described.select("line").show(show or 20, truncate=False)
         finally:
@@ -115,26 +126,38 @@ def word_count_handler(store_path: str, show: int = 0):
     return handle
 
 
-def batch_progress(batch: DataFrame) -> DataFrame:
-    """Per batch_id: rows in, rows that became ratings, rows rejected, distinct users."""
+def progress_parts(batch: DataFrame) -> DataFrame:
+    """Rows per batch_id and user, ``user`` null for rejected lines: sums that add up across micro-batches."""
     classified = parsing.classify_rating_lines(batch)
     ok = F.col("reason").isNull()
-    return classified.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.sum(F.when(ok, 1).otherwise(0)).cast("bigint").alias("valid_rows"),
-        F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("rejected_rows"),
-        F.countDistinct(F.when(ok, F.col("user").cast("int"))).alias("distinct_users"),
+    return classified.groupBy("batch_id", F.when(ok, F.col("user").cast("int")).alias("user")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def batch_progress(parts: DataFrame) -> DataFrame:
+    """Per batch_id: rows in, rows that became ratings, rows rejected, distinct users."""
+    valid = F.when(F.col("user").isNotNull(), F.col("rows")).otherwise(0)
+    return parts.groupBy("batch_id").agg(
+        F.sum("rows").alias("input_rows"),
+        F.sum(valid).alias("valid_rows"),
+        F.sum(F.col("rows") - valid).alias("rejected_rows"),
+        F.countDistinct("user").alias("distinct_users"),
     )
 
 
 def progress_handler(store_path: str, rejects_path: str | None = None, sink=print):
-    """Handler writing each batch's progress row (and its rejects) and reporting it."""
+    """Handler storing each micro-batch's :func:`progress_parts` (and its rejects) and reporting its totals.
+
+    A source batch may be spread over several micro-batches; :func:`batch_progress`
+    over all stored parts gives its one row.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = _with_batch(batch, epoch).persist()
         try:
-            progress = batch_progress(batch)
-            progress.write.mode("overwrite").parquet(f"{store_path}/epoch={epoch}")
+            progress_parts(batch).write.mode("overwrite").parquet(f"{store_path}/epoch={epoch}")
+            progress = batch_progress(batch.sparkSession.read.parquet(f"{store_path}/epoch={epoch}"))
             if rejects_path:
                 parsing.rating_rejects(batch).select("seq", "batch_id", "value", "reason").write.mode(
                     "overwrite"
@@ -147,15 +170,21 @@ def progress_handler(store_path: str, rejects_path: str | None = None, sink=prin
     return handle
 
 
-LINES_SCHEMA = "seq bigint, batch_id bigint, sent_at timestamp, arrived_at timestamp, value string"
+LINES_SCHEMA = "source string, seq bigint, batch_id bigint, sent_at timestamp, arrived_at timestamp, value string"
 
 
-def landing_handler(store: KeyedStore, run_id: int = 0):
-    """Handler landing raw lines, each offset (``seq``) once at its first delivery."""
-    store.ensure_table("rating_lines", LINES_SCHEMA, ["seq"], ["batch_id"], replace_catalog=True, keep="first")
+def landing_handler(store: KeyedStore, run_id: int | None = None):
+    """Handler landing raw lines, each offset (``seq``) of a ``source`` once, at its first delivery.
+
+    ``source`` tells apart streams that number their records separately, such as the partitions of
+    a topic; it and the columns a source doesn't give may be missing.
+    """
+    store.ensure_table("rating_lines", LINES_SCHEMA, ["source", "seq"], ["batch_id"], replace_catalog=True, keep="first")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.upsert(batch.select("seq", "batch_id", "sent_at", "arrived_at", "value"), "rating_lines", epoch, run_id)
+        absent = {"source": F.lit(""), "sent_at": F.lit(None).cast("timestamp"), "arrived_at": F.lit(None).cast("timestamp")}
+        rows = _with_batch(batch, epoch).withColumns({c: v for c, v in absent.items() if c not in batch.columns})
+        store.upsert(rows, "rating_lines", epoch, run_number(store, run_id))
 
     return handle
 

@@ -1,64 +1,32 @@
-"""Per-user running totals of streamed ratings in Spark's keyed state store."""
+"""Per-user running totals of streamed ratings.
+
+Spark's state store keeps one small entry per source offset (its first
+delivery), so a user with a third of all ratings is spread over all tasks like
+any other. Totals are sums over those entries.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import functions as F
 
-OUTPUT_SCHEMA = "user int, ratings bigint, items bigint, first_arrived timestamp, last_arrived timestamp"
-STATE_SCHEMA = "seqs array<bigint>, item_ids array<int>, first_arrived timestamp, last_arrived timestamp"
+COUNTED_SCHEMA = "seq bigint, batch_id bigint, user int, item int, arrived_at timestamp, epoch bigint"
 
 
-def _update(key, batches, state):
-    """Fold a user's new records into its state and emit the running totals.
+def first_deliveries(ratings: DataFrame) -> DataFrame:
+    """Each ``seq`` at its earliest delivery (smallest batch_id), kept in streaming state (update mode).
 
-    Each ``seq`` counts once, at its earliest delivery (smallest batch_id);
-    the state keeps the user's counted seqs and distinct items as sorted
-    arrays, so merging a batch is a few vectorised set operations.
+    Deliveries may come in any order: an earlier one that arrives later replaces the entry.
     """
-    (user,) = key
-    frames = [b for b in batches if len(b)]
-    if state.exists:
-        seqs, items, first, last = state.get
-        seqs = np.asarray(seqs, dtype=np.int64)
-        items = np.asarray(items, dtype=np.int64)
-        first = pd.Timestamp(first)
-        last = pd.Timestamp(last)
-    else:
-        seqs = np.empty(0, dtype=np.int64)
-        items = np.empty(0, dtype=np.int64)
-        first = last = None
-    if frames:
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seq = rows["seq"].to_numpy(dtype=np.int64)
-        order = np.lexsort((rows["batch_id"].to_numpy(dtype=np.int64), seq))
-        seq = seq[order]
-        lead = np.ones(len(seq), dtype=bool)
-        lead[1:] = seq[1:] != seq[:-1]
-        picked = order[lead]
-        fresh = ~np.isin(seq[lead], seqs, assume_unique=True)
-        picked = picked[fresh]
-        if len(picked):
-            seqs = np.union1d(seqs, rows["seq"].to_numpy(dtype=np.int64)[picked])
-            items = np.union1d(items, rows["item"].to_numpy(dtype=np.int64)[picked])
-            arrived = rows["arrived_at"].iloc[picked]
-            lo, hi = arrived.min(), arrived.max()
-            first = lo if first is None or lo < first else first
-            last = hi if last is None or hi > last else last
-    state.update((seqs.tolist(), items.tolist(), first, last))
-    yield pd.DataFrame({
-        "user": [np.int32(user)],
-        "ratings": [len(seqs)],
-        "items": [len(items)],
-        "first_arrived": [first],
-        "last_arrived": [last],
-    })
+    first = F.min(F.struct("batch_id", "user", "item", "arrived_at")).alias("first")
+    return ratings.groupBy("seq").agg(first).select("seq", "first.*")
 
 
-def running_counts(ratings: DataFrame) -> DataFrame:
-    """Streaming per-user totals (update mode): ratings, distinct items, first/last arrival."""
-    return ratings.select("user", "item", "seq", "batch_id", "arrived_at").groupBy("user").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def user_totals(counted: DataFrame) -> DataFrame:
+    """Per user: ratings, distinct items, and the first and last arrival of the counted deliveries."""
+    return counted.groupBy("user").agg(
+        F.count("seq").alias("ratings"),
+        F.countDistinct("item").alias("items"),
+        F.min("arrived_at").alias("first_arrived"),
+        F.max("arrived_at").alias("last_arrived"),
     )

@@ -16,7 +16,7 @@ ROWS = [
 
 
 def batch(spark, batch_id):
-    rows = [(u, i, p, b, s) for b, u, i, p, s in ROWS if b == batch_id]
+    rows = [(u, i, p, 0, b, s) for b, u, i, p, s in ROWS if b == batch_id]
     return spark.createDataFrame(rows, jobs.RATINGS_SCHEMA)
 
 

@@ -78,17 +78,17 @@ def test_running_counts_keep_state_across_batches(spark, scratch):
             arrivals.setdefault(s, (bb, at))
         spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(f"{folder}/b{b}")
         time.sleep(0.05)
-    totals = state.running_counts(parsing.stream_ratings(source(spark, folder)))
-    out = {}
+    counted = {}
 
     def handle(df, epoch):
-        for r in df.collect():
-            out[r["user"]] = (r["ratings"], r["items"])
+        counted.update({r["seq"]: tuple(r) for r in df.collect()})
 
-    q = totals.writeStream.outputMode("update").foreachBatch(handle).option(
+    q = state.first_deliveries(parsing.stream_ratings(source(spark, folder))).writeStream.outputMode("update").foreachBatch(handle).option(
         "checkpointLocation", os.path.join(scratch, "checkpoint")
     ).trigger(availableNow=True).start()
     q.awaitTermination()
+    rows = spark.createDataFrame(list(counted.values()), "seq bigint, batch_id bigint, user int, item int, arrived_at timestamp")
+    out = {r["user"]: (r["ratings"], r["items"]) for r in state.user_totals(rows).collect()}
     # user 1: seqs 1, 2, 5 (seq 1 replayed); user 2: seqs 3, 7, 8 on items 10, 11; user 4: seq 10
     assert out == {1: (3, 1), 2: (3, 2), 4: (1, 1)}
 
