@@ -26,18 +26,6 @@ INT64_MAX = 2**63 - 1
 REASONS = ("fields", "user", "item", "preference", "range")
 
 
-def integer_value(field: Column) -> Column:
-    """Exact value of a validated integer literal, or null beyond 19 digits.
-
-    Literals of up to 18 characters always fit a BIGINT and cast directly;
-    longer ones have leading zeros stripped first, so zero-padded ids parse.
-    """
-    stripped = F.regexp_replace(field, r"\A(-?)0+(?=[0-9])", "$1")
-    digits = F.length(F.regexp_replace(stripped, "-", ""))
-    wide = F.when(digits <= 19, stripped.try_cast("decimal(20,0)"))
-    return F.when(F.length(field) <= 18, field.try_cast("bigint").cast("decimal(20,0)")).otherwise(wide)
-
-
 def in_range(value: Column, low: int, high: int) -> Column:
     return value.isNotNull() & (value >= F.lit(low)) & (value <= F.lit(high))
 
@@ -67,7 +55,7 @@ def _once(df: DataFrame, *sql_columns: str) -> DataFrame:
 
 
 def _integer_sql(field: str) -> str:
-    """SQL twin of :func:`integer_value`."""
+    """SQL for the exact value of a validated integer literal, or null beyond 19 digits."""
     stripped = f"regexp_replace({field}, r'\\A(-?)0+(?=[0-9])', '$1')"
     return (
         f"CASE WHEN length({field}) <= 18 THEN CAST(try_cast({field} AS BIGINT) AS DECIMAL(20,0)) "
@@ -147,11 +135,6 @@ def observation_rejects(classified: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rating stream
 
 
-def split_records(value: Column, sep: str = ":") -> Column:
-    """Split a line into fields, dropping trailing empty fields like Java's split."""
-    return F.split(F.regexp_replace(value, f"{sep}+\\z", ""), sep, -1)
-
-
 def classify_rating_lines(records: DataFrame) -> DataFrame:
     """Classify streamed rating lines; works on batch and streaming DataFrames.
 

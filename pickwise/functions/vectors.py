@@ -1,4 +1,4 @@
-"""Factor-vector expressions: dot products, norms and validity checks.
+"""Factor-vector expressions: dot products and validity checks.
 
 Dot products are summed in DOUBLE and rounded once to FLOAT; with factors that
 are multiples of 1/256 the double sum is exact, so the FLOAT score is the
@@ -30,11 +30,3 @@ def dot(u: Column, v: Column) -> Column:
 def score(u: Column, v: Column) -> Column:
     """FLOAT prediction: the dot product, or NaN when it cannot be formed."""
     return F.coalesce(dot(u, v).cast("float"), F.lit(float("nan")).cast("float"))
-
-
-def norm(v: Column) -> Column:
-    return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def element(vec: Column, i: int) -> Column:
-    return F.get(vec, i).cast("double")
