@@ -188,12 +188,6 @@ def top_k(
     it = items.where(vectors.usable(F.col("features"))).select(
         F.col("id").cast("bigint").alias("item"), F.col("features").alias("features"), F.size("features").alias("dim")
     )
-    if exclude is not None:
-        # A user's excluded set is bounded by the catalog size.
-        ex = exclude.groupBy(F.col("user").cast("bigint").alias("user")).agg(
-            F.collect_set(F.col("item").cast("bigint")).alias("exclude")
-        )
-        u = u.join(ex, "user", "left")
     n_users = u.count()
     n_items = it.count()
     if n_users == 0 or n_items == 0:
@@ -203,7 +197,12 @@ def top_k(
     u_blocks = u.withColumn("ublock", F.pmod(F.xxhash64("user"), F.lit(n_ublocks))).withColumn(
         "iblock", F.explode(F.sequence(F.lit(0), F.lit(n_iblocks - 1)))
     )
-    i_blocks = it.withColumn("iblock", F.pmod(F.xxhash64("item"), F.lit(n_iblocks))).withColumn(
+    if exclude is not None:
+        # An array holds a user's excluded items of one block, which the block's size bounds.
+        ex = exclude.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"))
+        ex = ex.withColumn("iblock", F.pmod(F.xxhash64("item"), F.lit(n_iblocks)).cast("int"))
+        u_blocks = u_blocks.join(ex.groupBy("user", "iblock").agg(F.collect_set("item").alias("exclude")), ["user", "iblock"], "left")
+    i_blocks = it.withColumn("iblock", F.pmod(F.xxhash64("item"), F.lit(n_iblocks)).cast("int")).withColumn(
         "ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ublocks - 1)))
     )
     keys = ["ublock", "iblock", "dim"]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import parsing
-from pickwise.operators import topk
+from pickwise.operators import factor_models, topk
 from pickwise.plans import inputs
 from pickwise.plans.ingest import STREAM_RECORDS_SQL
+from pickwise.plans.purchases import loaded_before
 from pickwise.session import new_run_folder
-from pickwise.sources.keyed import replace_table
+from pickwise.sources.keyed import KeyedStore, replace_table
 
 # Reference SQL (DuckDB): exhaustive scoring, ranked with a window.
 _VALID = "list_count({v}.features) = len({v}.features)"
@@ -68,16 +69,16 @@ def top_k_available_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.recommend(uf, itf, k=10, items=available)
 
 
+def bought_pairs(purchase_lines: DataFrame) -> DataFrame:
+    """Every (user, item) with an order line, whatever its quantity."""
+    known = purchase_lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    return known.select(F.col("customer_id").alias("user"), F.col("product_id").alias("item")).distinct()
+
+
 def top_k_unpurchased(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 10 best products among those they never bought (any line, any quantity)."""
     uf, itf = inputs.factors(spark, data_dir)
-    bought = (
-        inputs.table(spark, data_dir, "purchase_lines")
-        .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .select(F.col("customer_id").alias("user"), F.col("product_id").alias("item"))
-        .join(uf.select(F.col("id").alias("user")), "user", "left_semi")
-        .distinct()
-    )
+    bought = bought_pairs(inputs.table(spark, data_dir, "purchase_lines")).join(uf.select(F.col("id").alias("user")), "user", "left_semi")
     return topk.recommend(uf, itf, k=10, exclude=bought)
 
 
@@ -137,3 +138,76 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near neighbours of every product by cosine, using partial selection."""
     return topk.similar_items(inputs.table(spark, data_dir, "item_factors"), k=10, exact=False)
+
+
+PUBLISHED_SCHEMA = "user bigint, item bigint, old_rank int, new_rank int, prediction float, version bigint"
+
+PUBLISH_LIST_CHANGES_SQL = f"""
+WITH old AS ({_top_k_sql(exclude="""AND NOT EXISTS (SELECT 1 FROM purchase_lines p WHERE p.customer_id = u.id AND p.product_id = i.id
+  AND p.loaded_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')""")}), new AS ({TOP_K_UNPURCHASED_SQL})
+SELECT coalesce(o."user", n."user") AS "user", coalesce(o.item, n.item) AS item, o.rank AS old_rank, n.rank AS new_rank,
+       coalesce(o.prediction, n.prediction) AS prediction
+FROM old o FULL JOIN new n ON o."user" = n."user" AND o.item = n.item
+WHERE o.rank IS DISTINCT FROM n.rank
+"""
+
+
+def published_lists(store: KeyedStore) -> DataFrame:
+    """The lists as they stand after all changes: user, item, rank, prediction."""
+    return store.current("published_lists").where("new_rank is not null").select("user", "item", F.col("new_rank").alias("rank"), "prediction")
+
+
+def apply_list_changes(store: KeyedStore, user_factors: DataFrame, item_factors: DataFrame, bought: DataFrame, k: int = 10) -> DataFrame:
+    """Bring the published lists up to date with ``bought`` (user, item), and return the entries that changed.
+
+    A list changes only if its user bought one of its items, so only those users' lists are worked
+    out anew. Changes are upserted as one version of the table; without any, none is written.
+    """
+    old = published_lists(store)
+    touched = old.join(bought, ["user", "item"], "left_semi").select("user").distinct().checkpoint()
+    own = bought.join(touched, "user", "left_semi")
+    new = topk.recommend(user_factors, item_factors, k=k, users=touched, exclude=own)
+    before = old.join(touched, "user", "left_semi").withColumnsRenamed({"rank": "old_rank", "prediction": "old_prediction"})
+    both = before.join(new.withColumnRenamed("rank", "new_rank"), ["user", "item"], "full_outer")
+    version = (store.log("published_lists").agg(F.max("version")).first()[0] or 0) + 1
+    changes = both.where(~F.col("old_rank").eqNullSafe(F.col("new_rank"))).select(
+        "user", "item", "old_rank", "new_rank", F.coalesce("old_prediction", "prediction").alias("prediction"), F.lit(version).cast("long").alias("version")
+    ).checkpoint()
+    if not changes.isEmpty():
+        store.upsert(changes, "published_lists", epoch=version)
+    return changes.drop("version")
+
+
+def publish_list_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Entries of the published top-10 lists that purchases loaded since 2026-04-01 changed, applied to the stored table.
+
+    The first call on a ``root`` publishes the lists as of that day. A repeated call finds no change.
+    """
+    store = KeyedStore(spark, root or new_run_folder(spark, "published-lists"))
+    store.ensure_table("published_lists", PUBLISHED_SCHEMA, ["user", "item"], ["version"], replace_catalog=True)
+    uf, itf = inputs.factors(spark, data_dir)
+    lines = inputs.table(spark, data_dir, "purchase_lines")
+    if store.is_empty("published_lists"):
+        first = topk.recommend(uf, itf, k=10, exclude=bought_pairs(loaded_before(lines)))
+        rows = first.select("user", "item", F.lit(None).cast("int").alias("old_rank"), F.col("rank").alias("new_rank"), "prediction", F.lit(1).cast("long").alias("version"))
+        store.upsert(rows, "published_lists", epoch=1)
+    return apply_list_changes(store, uf, itf, bought_pairs(lines))
+
+
+def new_product_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 customers most likely to want each available product that the stored model doesn't know yet.
+
+    A product's factors are solved from its first buyers, user factors held fixed. Customers with an
+    order line for the product, returns included, are no candidates; ties go to the smaller user id.
+    """
+    uf, itf = inputs.factors(spark, data_dir)
+    products = inputs.table(spark, data_dir, "products").where("available").select(F.col("product_id").alias("item"))
+    unknown = products.join(itf.select(F.col("id").alias("item")), "item", "left_anti")
+    observed = inputs.purchase_observations(spark, data_dir).join(unknown, "item", "left_semi")
+    # The roles of users and items are swapped: products get vectors, and customers are ranked for them.
+    sides = observed.select(F.col("item").alias("user"), F.col("user").alias("item"), F.col("preference").alias("r"))
+    vectors = factor_models.fold_in(sides, uf, alpha=1.0, reg=0.01, value_type="double").checkpoint()
+    bought = bought_pairs(inputs.table(spark, data_dir, "purchase_lines")).join(unknown, "item", "left_semi")
+    buyers = bought.select(F.col("item").alias("user"), F.col("user").alias("item"))
+    best = topk.top_k(vectors, uf, k=10, exclude=buyers, metric="dot_double")
+    return best.select(F.col("user").alias("item"), "rank", F.col("item").alias("user"), F.col("score").alias("prediction"))

@@ -64,6 +64,11 @@ def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
 CUTOFF = "2026-04-01 00:00:00"
 
 
+def loaded_before(lines: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Order lines that reached the extract before ``cutoff`` (UTC)."""
+    return lines.where(F.col("loaded_at") < F.to_timestamp(F.lit(cutoff + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX"))
+
+
 def incremental_run(spark: SparkSession, root: str, new_lines: DataFrame) -> DataFrame:
     """One incremental run: fold ``new_lines`` into the observations stored under ``root``.
 
