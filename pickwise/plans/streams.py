@@ -10,8 +10,10 @@ processing-time trigger (see :func:`pickwise.streaming.runner.run_batches`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from pickwise.functions import parsing
 from pickwise.operators import training
 from pickwise.plans import inputs
 from pickwise.session import new_run_folder
@@ -140,8 +142,6 @@ def stream_word_counts(spark: SparkSession, data_dir: str, root: str | None = No
     folder) and summed per source batch on read, so a source batch that
     spans two micro-batches still gets one row per word.
     """
-    from pyspark.sql import functions as F
-
     root = root or new_run_folder(spark, "word-counts")
     runner.run_to_end(_stream(spark, data_dir), jobs.word_count_handler(f"{root}/counts", show=20), f"{root}/checkpoint")
     counts = spark.read.parquet(f"{root}/counts")
@@ -179,3 +179,110 @@ FROM ({_CLASSIFIED_RATING_LINES_SQL}) GROUP BY 1
 
 
 STREAM_BATCH_PROGRESS_SQL = _progress_sql()
+
+
+COMPACT_SERVED_RATINGS_SQL = f"""
+WITH b AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS n, count(*) OVER () AS total FROM (SELECT DISTINCT batch_id FROM rating_events)
+), c AS (
+  SELECT row_number() OVER (ORDER BY batch_id) AS compaction, batch_id AS through_batch FROM b WHERE n % 1000 = 0 OR n = total
+), k AS (
+  SELECT compaction, through_batch, count(*) AS rows, count(DISTINCT ("user", item)) AS kept
+  FROM c LEFT JOIN ({STREAM_RECORDS_SQL}) r ON r.batch_id <= through_batch GROUP BY 1, 2
+), d AS (
+  SELECT *, lag(rows, 1, 0) OVER (ORDER BY compaction) AS rows_before, lag(kept, 1, 0) OVER (ORDER BY compaction) AS kept_before FROM k
+)
+SELECT compaction::INT AS compaction, through_batch, rows - rows_before AS added, kept, kept_before + rows - rows_before - kept AS removed FROM d
+"""
+
+
+def compact_served_ratings(spark: SparkSession, data_dir: str, every: int = 1000, root: str | None = None) -> DataFrame:
+    """What each compaction of the ``user_ratings`` log removed while the upsert stream ran.
+
+    The log is compacted after ``every`` source batches and when the stream has ended.
+    """
+    root = root or new_run_folder(spark, "compacted-ratings")
+    store = KeyedStore(spark, root)
+    jobs.ensure_rating_tables(store, replace_catalog=True)
+    last: list[tuple[int, int]] = []
+    inner = jobs.compacting_ratings_handler(store, every)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        inner(batch, epoch)
+        highest = batch.agg(F.max("batch_id")).first()[0]
+        if highest is not None:
+            last.append((highest, epoch))
+
+    runner.run_to_end(_stream(spark, data_dir), handle, f"{root}/checkpoint")
+    done = store.compactions("user_ratings")
+    if last and (done is None or done.where(F.col("through_batch") >= max(last)[0]).isEmpty()):
+        store.compact("user_ratings", run=-1, epoch=last[-1][1], part=0, through_batch=max(last)[0])
+        done = store.compactions("user_ratings")
+    if done is None:
+        return spark.createDataFrame([], "compaction int, through_batch bigint, added bigint, kept bigint, removed bigint")
+    number = F.row_number().over(Window.orderBy("generation"))  # a row per compaction
+    return done.select(number.alias("compaction"), "through_batch", "added", "kept", "removed")
+
+
+STREAM_SCORING_LATENCY_SQL = f"""
+WITH r AS (SELECT seq, batch_id, arrived_at FROM ({STREAM_RECORDS_SQL})),
+l AS (SELECT seq, batch_id, min(stored_at) AS stored_at, min(started_at) AS started_at FROM scoring_log GROUP BY 1, 2),
+j AS (SELECT r.*, stored_at, started_at, (epoch_us(stored_at) - epoch_us(arrived_at)) / 1e6 AS latency FROM r LEFT JOIN l USING (seq, batch_id)),
+b AS (
+  SELECT batch_id, count(*) AS ratings, count(*) - count(stored_at) AS unstored, avg(latency) AS mean_latency, max(latency) AS max_latency,
+         (epoch_us(max(stored_at)) - epoch_us(min(started_at))) / 1e6 AS processing_seconds
+  FROM j GROUP BY 1
+)
+SELECT *, unstored = 0 AND coalesce(processing_seconds <= 5, false) AS on_target FROM b
+"""
+
+SCORING_LOG_SCHEMA = "seq bigint, batch_id bigint, started_at timestamp, stored_at timestamp"
+
+
+def scoring_latency(ratings: DataFrame, log: DataFrame, target: float = 5.0) -> DataFrame:
+    """Per source batch: how long its ratings waited for their stored prediction, and whether it kept to ``target`` seconds.
+
+    ``log`` has a row per attempt at a record; the earliest stored result counts.
+    """
+    attempts = log.groupBy("seq", "batch_id").agg(F.min("stored_at").alias("stored_at"), F.min("started_at").alias("started_at"))
+    micros = {c: F.unix_micros(c) for c in ("stored_at", "started_at", "arrived_at")}
+    latency = (micros["stored_at"] - micros["arrived_at"]) / 1e6
+    batches = ratings.join(attempts, ["seq", "batch_id"], "left").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_if(F.col("stored_at").isNull()).alias("unstored"),
+        F.avg(latency).alias("mean_latency"),
+        F.max(latency).alias("max_latency"),
+        ((F.max(micros["stored_at"]) - F.min(micros["started_at"])) / 1e6).alias("processing_seconds"),
+    )
+    in_time = F.coalesce(F.col("processing_seconds") <= target, F.lit(False))
+    return batches.withColumn("on_target", (F.col("unstored") == 0) & in_time)
+
+
+def stream_scoring_latency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Time from a rating's arrival to its stored prediction, per source batch, against the 5-second interval.
+
+    Ratings and scoring log are landed by two streams, each row once, and joined when both have ended.
+    """
+    root = root or new_run_folder(spark, "scoring-latency")
+    ratings = parsing.stream_ratings(_stream(spark, data_dir)).select("seq", "batch_id", "arrived_at")
+    log = stream_table(spark, data_dir, "scoring_log").select("seq", "batch_id", "started_at", "stored_at")
+    queries = [
+        rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/{name}-checkpoint").trigger(availableNow=True).start(f"{root}/{name}")
+        for name, rows in (("ratings", ratings), ("log", log))
+    ]
+    for query in queries:
+        query.awaitTermination()
+    landed = spark.read.schema("seq bigint, batch_id bigint, arrived_at timestamp").parquet(f"{root}/ratings")
+    return scoring_latency(landed, spark.read.schema(SCORING_LOG_SCHEMA).parquet(f"{root}/log"))
+
+
+def take_messages(spark: SparkSession, messages: DataFrame, root: str | None = None) -> DataFrame:
+    """Land every message of a topic once, and account for each partition's offsets.
+
+    ``messages`` is any stream with topic, partition, offset and value, such as a Kafka source. A call
+    with the same ``root`` goes on where the last one stopped.
+    """
+    root = root or new_run_folder(spark, "rating-topic")
+    store = KeyedStore(spark, root)
+    runner.run_to_end(messages, jobs.message_handler(store), f"{root}/checkpoint")
+    return jobs.partition_accounts(store)

@@ -7,8 +7,13 @@ the same rows and changes nothing. The view keeps, per key, the row with the
 largest ordering tuple (``max_by`` of a struct, combined map-side), which is
 what a primary key in a wide-column store computes. SQL readers query the view
 and see every committed batch without a reload. Writes are not atomic for
-concurrent readers. A log is compacted by publishing its latest rows with
-:func:`replace_table`.
+concurrent readers.
+
+:meth:`KeyedStore.compact` writes a log's latest rows as a new generation of the
+log, ``<name>_compacted/v=<n>/log``, which later batches are added to. Readers
+change over in one step once it is complete; an interrupted compaction leaves the
+old log in use. Earlier generations stay for queries that still read them, and
+may be deleted once those have ended.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ from pickwise.operators.ratings import latest_by_key
 
 # A saved model is complete once its item factors (written last) are.
 MODEL_MARKER = "item_factors/_SUCCESS"
+# A log's generation is complete once its report (written last) is.
+REPORT_MARKER = "report/_SUCCESS"
+COMPACTED = -2  # the run and epoch of rows that a compaction kept
 
 
 class KeyedStore:
@@ -34,7 +42,12 @@ class KeyedStore:
         self.tables: dict[str, dict] = {}
 
     def log_path(self, name: str) -> str:
-        return f"{self.root}/{self.database}/{name}_log"
+        """The folder of the table's log: its last complete generation, or the first log."""
+        generation = latest_version(self.spark, self.generations(name), REPORT_MARKER)
+        return f"{self.root}/{self.database}/{name}_log" if generation is None else f"{self.generations(name)}/v={generation}/log"
+
+    def generations(self, name: str) -> str:
+        return f"{self.root}/{self.database}/{name}_compacted"
 
     def ensure_table(self, name: str, schema: str, key, order, replace_catalog: bool = False, keep: str = "newest") -> None:
         """Create the namespace and the keyed table when absent.
@@ -50,17 +63,21 @@ class KeyedStore:
             seed = self.spark.createDataFrame([], struct)
             seed.write.mode("overwrite").parquet(f"{path}/part_run=-1/part_epoch=-1")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        full = f"{self.database}.{name}"
-        if replace_catalog or not self.spark.catalog.tableExists(full):
-            values = [c for c in struct.fieldNames() if c not in key]
-            cols = ", ".join(f"`{c}`" for c in key)
-            picks = ", ".join(f"w.`{c}` AS `{c}`" for c in values)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {full} AS SELECT {cols}, {picks} FROM ("
-                f"SELECT {cols}, {'max_by' if keep == 'newest' else 'min_by'}(struct({', '.join(f'`{c}`' for c in values)}), "
-                f"struct({', '.join(f'`{c}`' for c in order)})) AS w "
-                f"FROM parquet.`{path}` GROUP BY {cols})"
-            )
+        if replace_catalog or not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self._point_view(name)
+
+    def _point_view(self, name: str) -> None:
+        """Let the catalog view read the log in use."""
+        meta = self.tables[name]
+        values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
+        cols = ", ".join(f"`{c}`" for c in meta["key"])
+        picks = ", ".join(f"w.`{c}` AS `{c}`" for c in values)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT {cols}, {picks} FROM ("
+            f"SELECT {cols}, {'max_by' if meta['keep'] == 'newest' else 'min_by'}(struct({', '.join(f'`{c}`' for c in values)}), "
+            f"struct({', '.join(f'`{c}`' for c in meta['order'])})) AS w "
+            f"FROM parquet.`{self.log_path(name)}` GROUP BY {cols})"
+        )
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -88,23 +105,52 @@ class KeyedStore:
         values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
         return latest_by_key(stored, meta["key"], meta["order"], values, keep=meta["keep"])
 
-    def upsert(self, df: DataFrame, name: str, epoch: int, run_id: int = 0) -> None:
+    def upsert(self, df: DataFrame, name: str, epoch: int, run_id: int = 0, every_row: bool = False) -> None:
         """Write one micro-batch; idempotent per ``(run_id, epoch)`` folder.
 
         The batch is reduced to its newest row per key first, so the log holds
-        at most one row per key and batch.
+        at most one row per key and batch. ``every_row`` logs all of them, for
+        a table whose writes are counted.
         """
         meta = self.tables[name]
         values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
-        rows = latest_by_key(df.select(*meta["schema"].fieldNames()), meta["key"], meta["order"], values, keep=meta["keep"])
+        rows = df.select(*meta["schema"].fieldNames())
+        if not every_row:
+            rows = latest_by_key(rows, meta["key"], meta["order"], values, keep=meta["keep"])
         # Files sorted by key give tight row-group statistics, so a lookup of
         # one key (WHERE user = ...) skips most of the log.
         rows.sortWithinPartitions(*meta["key"]).write.mode("overwrite").parquet(
             f"{self.log_path(name)}/part_run={run_id}/part_epoch={epoch}"
         )
 
+    def compact(self, name: str, **about) -> None:
+        """Replace the log by its latest row per key, and report the log rows ``added``, ``kept`` and ``removed``.
+
+        ``added`` counts those written since the compaction before. ``about`` (integers) is stored
+        with the report; see :meth:`compactions`.
+        """
+        generation = next_version(self.spark, self.generations(name))
+        target = f"{self.generations(name)}/v={generation}"
+        rows = self.current(name).sortWithinPartitions(*self.tables[name]["key"])
+        rows.write.parquet(f"{target}/log/part_run={COMPACTED}/part_epoch={COMPACTED}")
+        earlier = F.col("part_run") == COMPACTED
+        before = self.log(name).agg(F.count_if(earlier).alias("kept"), F.count_if(~earlier).alias("added")).first()
+        kept = self.spark.read.parquet(f"{target}/log").count()
+        report = {**about, "added": before["added"], "kept": kept, "removed": before["kept"] + before["added"] - kept}
+        columns = ", ".join(f"{column} bigint" for column in report)
+        self.spark.createDataFrame([tuple(report.values())], columns).coalesce(1).write.parquet(f"{target}/report")
+        self._point_view(name)
+
+    def compactions(self, name: str) -> DataFrame | None:
+        """A row per complete compaction, with its ``generation``; None before the first."""
+        done = complete_versions(self.spark, self.generations(name), REPORT_MARKER)
+        if not done:
+            return None
+        paths = [f"{self.generations(name)}/v={v}/report" for v in done]
+        return self.spark.read.option("basePath", self.generations(name)).parquet(*paths).withColumnRenamed("v", "generation")
+
     def is_empty(self, name: str) -> bool:
-        return self.log(name).where(F.col("part_run") >= 0).limit(1).count() == 0
+        return self.log(name).where((F.col("part_run") >= 0) | (F.col("part_run") == COMPACTED)).isEmpty()
 
     def write_once(self, df: DataFrame, name: str, run_id: int = 0) -> None:
         """Save a whole result, refusing a table that already holds rows."""

@@ -9,14 +9,16 @@ folder, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions import parsing, text
 from pickwise.operators import scoring
 from pickwise.operators.joins import fits_broadcast
-from pickwise.sources.keyed import KeyedStore
+from pickwise.sources.keyed import KeyedStore, complete_versions, write_version
 
 RATINGS_SCHEMA = "user int, item int, preference float, run_id int, batch_id bigint, seq bigint"
 PREDICTIONS_SCHEMA = "user int, item int, preference float, prediction float, run_id int, batch_id bigint, seq bigint"
@@ -50,6 +52,58 @@ def run_number(store: KeyedStore, run_id: int | None) -> int:
     return store.run_of(query) if query else 0
 
 
+MOST_PARTS = 1_000_000  # parts of one micro-batch, so that each has a number of its own
+
+
+def due_batches(batch: DataFrame, epoch: int, counts: str, every: int) -> list[int]:
+    """The source batches of a micro-batch that complete another ``every`` source batches of the stream.
+
+    The count is kept in the folder ``counts`` and goes on across restarts.
+    """
+    if "batch_id" not in batch.columns:
+        return [epoch] if (epoch + 1) % every == 0 else []
+    spark, done = batch.sparkSession, 0
+    if complete_versions(spark, counts):
+        done = spark.read.parquet(counts).where(F.col("v") < epoch).agg(F.sum("batches")).first()[0] or 0
+    # One row per source batch.
+    numbered = batch.select("batch_id").distinct().withColumn("n", F.row_number().over(Window.orderBy("batch_id")) + done)
+    write_version(numbered.agg(F.count("n").alias("batches")), counts, epoch)
+    return [row[0] for row in numbered.where(F.col("n") % every == 0).orderBy("n").collect()]
+
+
+def compacting_ratings_handler(store: KeyedStore, every: int = 1000):
+    """Handler logging each rating in ``user_ratings`` and compacting that log after ``every`` source batches.
+
+    A compaction is stored with the micro-batch and part it belongs to, so one that is handed over
+    again after a stop isn't repeated.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        run = run_number(store, None)
+        batch = _with_batch(batch, epoch).persist()
+        try:
+            records = ratings_of(batch, epoch).withColumn("run_id", F.lit(run))
+            due = due_batches(batch, epoch, f"{store.root}/batch_counts", every)
+            done = store.compactions("user_ratings")
+            finished = -1
+            if done is not None:
+                finished = done.where((F.col("run") == run) & (F.col("epoch") == epoch)).agg(F.max("part")).first()[0]
+                finished = -1 if finished is None else finished
+            after = None
+            for part, last in enumerate([*due, None]):
+                own = records if after is None else records.where(F.col("batch_id") > after)
+                own = own if last is None else own.where(F.col("batch_id") <= last)
+                if part > finished:
+                    store.upsert(own, "user_ratings", epoch * MOST_PARTS + part, run, every_row=True)
+                    if last is not None:
+                        store.compact("user_ratings", run=run, epoch=epoch, part=part, through_batch=last)
+                after = last
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def upsert_ratings_handler(store: KeyedStore, run_id: int | None = None):
     """Handler upserting each batch's ratings into ``user_ratings``."""
 
@@ -60,6 +114,16 @@ def upsert_ratings_handler(store: KeyedStore, run_id: int | None = None):
     return handle
 
 
+def log_scoring(store: KeyedStore, batch: DataFrame, started: datetime, run: int, epoch: int) -> None:
+    """Log when an attempt at a micro-batch began and when it had stored the results, per delivered record.
+
+    Each attempt adds its rows, with a ``log_id`` of their own.
+    """
+    times = [F.lit(started).alias("started_at"), F.lit(datetime.now(timezone.utc)).alias("stored_at")]
+    rows = batch.select(F.xxhash64("seq", "batch_id", F.lit(str(started))).alias("log_id"), "seq", "batch_id", *times)
+    rows.write.mode("append").parquet(f"{store.root}/{store.database}/scoring_log/part_run={run}/part_epoch={epoch}")
+
+
 def scoring_handler(
     store: KeyedStore,
     user_factors: DataFrame,
@@ -84,12 +148,14 @@ def scoring_handler(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         run = run_number(store, run_id)
+        batch, started = _with_batch(batch, epoch), datetime.now(timezone.utc)
         ratings = ratings_of(batch, epoch).withColumn("run_id", F.lit(run)).persist()
         try:
             if store_ratings:
                 store.upsert(ratings, "user_ratings", epoch, run)
             scored = scoring.score_pairs(ratings, user_factors, item_factors, broadcast_items=small_catalog)
             store.upsert(scored, "predictions", epoch, run)
+            log_scoring(store, batch, started, run, epoch)
             if show:
                 scored.select("user", "item", "preference", "prediction").show(show, truncate=False)
             if log_lines:
@@ -189,6 +255,41 @@ def landing_handler(store: KeyedStore, run_id: int | None = None):
     return handle
 
 
+MESSAGES_SCHEMA = "topic string, partition int, offset bigint, batch_id bigint, value string"
+
+
+def message_handler(store: KeyedStore):
+    """Handler landing messages (topic, partition, offset, value), each once, as first delivered.
+
+    The deliveries of each partition are counted beside them, per micro-batch.
+    """
+    store.ensure_table("rating_messages", MESSAGES_SCHEMA, ["topic", "partition", "offset"], ["batch_id", "value"], replace_catalog=True, keep="first")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = _with_batch(batch.withColumn("value", F.col("value").cast("string")), epoch)
+        run = run_number(store, None)
+        store.upsert(rows, "rating_messages", epoch, run)
+        counts = rows.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("deliveries"))
+        counts.write.mode("overwrite").parquet(f"{store.root}/{store.database}/deliveries/part_run={run}/part_epoch={epoch}")
+
+    return handle
+
+
+def partition_accounts(store: KeyedStore) -> DataFrame:
+    """Per partition of a topic: its offsets, and how many messages landed, came again, and hold a rating."""
+    counts = store.spark.read.schema("topic string, partition int, deliveries bigint").parquet(f"{store.root}/{store.database}/deliveries")
+    delivered = counts.groupBy("topic", "partition").agg(F.sum("deliveries").alias("deliveries"))
+    landed = parsing.classify_rating_lines(store.current("rating_messages")).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"),
+        (F.max("offset") + 1).alias("next_offset"),
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(F.col("reason").isNull()).alias("ratings"),
+    )
+    return landed.join(delivered, ["topic", "partition"]).select(
+        "topic", "partition", "first_offset", "next_offset", "landed", (F.col("deliveries") - F.col("landed")).alias("redelivered"), "ratings"
+    )
+
+
 def cache_refresh_handler(store: KeyedStore, inner):
     """Wrap a handler so the served predictions table is re-cached after every batch."""
     name = f"{store.database}.predictions"
