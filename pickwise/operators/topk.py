@@ -29,6 +29,8 @@ from pickwise.functions import vectors
 # Most items one task holds (memory bound) and scored cells per user chunk.
 ITEM_BLOCK_ROWS = 1_000_000
 CHUNK_CELLS = 4_000_000
+# Users who share a shortlist of items in approximate mode.
+GROUP_ROWS = 16
 # Most users in one block (bounds the Arrow batch handed to one task).
 USER_BLOCK_ROWS = 200_000
 # Scored pairs one group should hold, and the item rows that may be copied to
@@ -66,26 +68,21 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.asarray(np.stack(series.to_numpy()), dtype=np.float64)
 
 
-def _select_top(scores: np.ndarray, k: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+def _select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and column indices of each row's ``k`` best entries, best first.
 
-    Exact mode keeps every entry tied with the k-th value as a candidate and
-    orders candidates by (score descending, column ascending), so ties go to
-    the lower column (the smaller id). It costs one linear-time partition
-    plus a sort of the few candidates, not a sort of whole rows. Approximate
-    mode keeps what the partition returns, with no tie guarantee.
+    Every entry tied with the k-th value is a candidate; candidates are ordered by
+    (score descending, column ascending), so ties go to the lower column (the
+    smaller id). It costs one linear-time partition plus a sort of the few
+    candidates, not a sort of whole rows.
     """
     n_rows, n = scores.shape
     k = min(k, n)
     if k == 0:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    if exact:
-        kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
-        rows, cols = np.nonzero(scores >= kth[:, None])
-    else:
-        rows = np.repeat(np.arange(n_rows), k)
-        cols = part.reshape(-1)
+    kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
+    rows, cols = np.nonzero(scores >= kth[:, None])
     order = np.lexsort((cols, -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_rows))
@@ -94,22 +91,57 @@ def _select_top(scores: np.ndarray, k: int, exact: bool) -> tuple[np.ndarray, np
     return rows[keep], cols[keep]
 
 
+def _alike(x: np.ndarray) -> list[np.ndarray]:
+    """Rows in groups of at most ``GROUP_ROWS`` that point the same way, by halving along the widest axis."""
+    groups, todo = [], [np.arange(len(x))]
+    while todo:
+        rows = todo.pop()
+        if len(rows) <= GROUP_ROWS:
+            groups.append(rows)
+            continue
+        half = len(rows) // 2
+        order = np.argpartition(x[rows, x[rows].var(axis=0).argmax()], half)
+        todo += [rows[order[:half]], rows[order[half:]]]
+    return groups
+
+
+def _shortlists(x: np.ndarray, y: np.ndarray, k: int):
+    """Users in groups of alike ones, each with the items worth scoring for it.
+
+    The member farthest from the group's mean direction is scored against every item. What its
+    ``k`` best score with the mean is the least that an item must reach to be listed for the group.
+    """
+    unit = x / np.maximum(np.sqrt((x * x).sum(axis=1)), 1e-30)[:, None]
+    for rows in _alike(unit):
+        mean = unit[rows].mean(axis=0)
+        farthest = unit[rows[(unit[rows] @ mean).argmin()]]
+        with_mean, own = np.stack([mean, farthest]) @ y.T
+        best = np.argpartition(-own, min(k, len(own)) - 1)[:k]
+        yield rows, np.flatnonzero(with_mean >= with_mean[best].min())
+
+
 def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_scores: bool = False):
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return pd.DataFrame({c: [] for c in ("user", "item", "prediction", "score", "rank")})
         items = items.sort_values("item", kind="stable")
-        item_ids = items["item"].to_numpy(dtype=np.int64)
-        y = _stack(items["features"])
-        if normalise:
-            y_norm = np.sqrt((y * y).sum(axis=1))
+        all_ids = items["item"].to_numpy(dtype=np.int64)
+        y_all = _stack(items["features"])
+        all_norms = np.sqrt((y_all * y_all).sum(axis=1)) if normalise else np.ones(len(y_all))
         user_ids = users["user"].to_numpy(dtype=np.int64)
         x_all = _stack(users["features"])
         excl = users["exclude"] if "exclude" in users.columns else None
-        step = max(1, CHUNK_CELLS // max(1, len(item_ids)))
+        every = np.arange(len(all_ids))
+        if exact:
+            step = max(1, CHUNK_CELLS // max(1, len(all_ids)))
+            todo = [(np.arange(a, min(a + step, len(user_ids))), every) for a in range(0, len(user_ids), step)]
+        else:
+            todo = _shortlists(x_all, y_all / all_norms[:, None], k + skip_self)
         out_u, out_i, out_p, out_s, out_r = [], [], [], [], []
-        for start in range(0, len(user_ids), step):
-            x = x_all[start:start + step]
+
+        def add(members: np.ndarray, listed: np.ndarray) -> bool:
+            """Append the members' best among the listed items; False if a list would be short for want of listed ones."""
+            x, y, item_ids, y_norm = x_all[members], y_all[listed], all_ids[listed], all_norms[listed]
             raw = x @ y.T
             if normalise:
                 x_norm = np.sqrt((x * x).sum(axis=1))
@@ -122,7 +154,7 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
                 score = raw
                 rank_on = raw.astype(np.float32).astype(np.float64)
             valid = np.ones(raw.shape, dtype=bool)
-            uid = user_ids[start:start + step]
+            uid = user_ids[members]
             if skip_self:
                 pos = np.searchsorted(item_ids, uid)
                 pos_ok = pos < len(item_ids)
@@ -130,7 +162,7 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
                 hit[pos_ok] = item_ids[pos[pos_ok]] == uid[pos_ok]
                 valid[np.nonzero(hit)[0], pos[hit]] = False
             if excl is not None:
-                for r, ex in enumerate(excl.iloc[start:start + step]):
+                for r, ex in enumerate(excl.iloc[members]):
                     if ex is None or len(ex) == 0:
                         continue
                     ex = np.asarray(ex, dtype=np.int64)
@@ -139,8 +171,10 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
                     pos = pos[ok]
                     pos = pos[item_ids[pos] == ex[ok]]
                     valid[r, pos] = False
+            if len(listed) < len(every) and valid.sum(axis=1).min() < k:
+                return False
             rank_on = np.where(valid, rank_on, -np.inf)
-            rows, picked = _select_top(rank_on, k, exact)
+            rows, picked = _select_top(rank_on, k)
             usable = valid[rows, picked]
             rows, picked = rows[usable], picked[usable]
             out_u.append(uid[rows])
@@ -149,6 +183,11 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
             out_p.append(raw[rows, picked].astype(np.float32))
             starts = np.searchsorted(rows, np.arange(len(uid)))
             out_r.append((np.arange(len(rows)) - starts[rows] + 1).astype(np.int32))
+            return True
+
+        for members, listed in todo:
+            if not add(members, listed):
+                add(members, every)
         return pd.DataFrame({
             "user": np.concatenate(out_u),
             "item": np.concatenate(out_i),
@@ -175,8 +214,9 @@ def top_k(
     optional ``user, item`` pairs never recommended (filtered before ranking,
     so lists are short only when candidates run out). ``metric='cosine'``
     ranks by cosine similarity and returns it as ``score``; ``'dot_double'``
-    ranks by the DOUBLE dot product (``score``). ``exact=False``
-    selects with a partial sort: faster, with no tie order guarantee.
+    ranks by the DOUBLE dot product (``score``). ``exact=False`` scores only a
+    shortlist of items that users alike share: a small part of a large
+    catalog, which holds nearly all of the best items.
 
     Returns ``user, rank, item, prediction (FLOAT dot), score (DOUBLE)``.
     """

@@ -125,7 +125,7 @@ SELECT "user", rank::INT AS rank, item, buyers::BIGINT AS buyers FROM r WHERE ra
 
 
 def approx_top_k_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 10 best products per customer, using partial selection instead of a full sort."""
+    """About the 10 best products per customer, scored from shortlists that customers alike share."""
     uf, itf = inputs.factors(spark, data_dir)
     return topk.recommend(uf, itf, k=10, exact=False)
 
@@ -136,7 +136,7 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near neighbours of every product by cosine, using partial selection."""
+    """Near neighbours of every product by cosine, from shortlists that products alike share."""
     return topk.similar_items(inputs.table(spark, data_dir, "item_factors"), k=10, exact=False)
 
 

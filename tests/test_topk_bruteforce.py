@@ -94,3 +94,17 @@ def test_approximate_lists_have_recall(spark, small_blocks):
     hits = sum(len(set(approx[u]) & set(exact[u])) for u in exact)
     assert hits >= 0.9 * sum(len(v) for v in exact.values())
     assert all(len(set(v)) == len(v) == 10 for v in approx.values())
+
+
+def test_shortlists_spare_most_pairs_and_fill_lists_beside_exclusions(spark):
+    rng = np.random.default_rng(8)
+    users, items = rng.normal(size=(4000, 6)), rng.normal(size=(1000, 6))
+    pairs = list(topk._shortlists(users, items, 10))
+    assert sorted(np.concatenate([rows for rows, _ in pairs])) == list(range(4000))
+    assert sum(len(rows) * len(listed) for rows, listed in pairs) < 0.4 * 4000 * 1000
+
+    uf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users[:20])], "id int, features array<float>")
+    itf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items[:60])], "id int, features array<float>")
+    best = topk.recommend(uf, itf, k=45)
+    lists = as_lists(topk.recommend(uf, itf, k=10, exact=False, exclude=best.select("user", "item")))
+    assert all(len(set(own)) == 10 for own in lists.values()) and len(lists) == 20
