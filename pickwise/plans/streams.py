@@ -18,7 +18,7 @@ from pickwise.operators import training
 from pickwise.plans import inputs
 from pickwise.session import new_run_folder
 from pickwise.sources.keyed import MODEL_MARKER, KeyedStore, complete_versions, next_version
-from pickwise.sources.tables import stream_table
+from pickwise.sources.tables import read_table, stream_table
 from pickwise.streaming import jobs, runner
 from pickwise.plans.ingest import STREAM_RECORDS_SQL
 from pickwise.plans.scoring import _DOT
@@ -204,19 +204,12 @@ def compact_served_ratings(spark: SparkSession, data_dir: str, every: int = 1000
     root = root or new_run_folder(spark, "compacted-ratings")
     store = KeyedStore(spark, root)
     jobs.ensure_rating_tables(store, replace_catalog=True)
-    last: list[tuple[int, int]] = []
-    inner = jobs.compacting_ratings_handler(store, every)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        inner(batch, epoch)
-        highest = batch.agg(F.max("batch_id")).first()[0]
-        if highest is not None:
-            last.append((highest, epoch))
-
-    runner.run_to_end(_stream(spark, data_dir), handle, f"{root}/checkpoint")
+    sizes = jobs.batch_sizes(read_table(spark, data_dir, "rating_events")).checkpoint()
+    runner.run_to_end(_stream(spark, data_dir), jobs.compacting_ratings_handler(store, every, sizes), f"{root}/checkpoint")
     done = store.compactions("user_ratings")
-    if last and (done is None or done.where(F.col("through_batch") >= max(last)[0]).isEmpty()):
-        store.compact("user_ratings", run=-1, epoch=last[-1][1], part=0, through_batch=max(last)[0])
+    last = sizes.agg(F.max("batch_id")).first()[0]
+    if last is not None and (done is None or done.where(F.col("through_batch") >= last).isEmpty()):
+        store.compact("user_ratings", run=-1, epoch=-1, part=0, through_batch=last)
         done = store.compactions("user_ratings")
     if done is None:
         return spark.createDataFrame([], "compaction int, through_batch bigint, added bigint, kept bigint, removed bigint")

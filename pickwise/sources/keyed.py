@@ -18,7 +18,7 @@ may be deleted once those have ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,10 +98,11 @@ class KeyedStore:
     def log(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.log_path(name))
 
-    def current(self, name: str) -> DataFrame:
-        """The newest row per key (the table as SQL readers see it)."""
+    def current(self, name: str, covered: Column | None = None) -> DataFrame:
+        """The newest row per key (the table as SQL readers see it), or that of the log rows ``covered`` only."""
         meta = self.tables[name]
-        stored = self.log(name).select(*meta["schema"].fieldNames())
+        stored = self.log(name) if covered is None else self.log(name).where(covered)
+        stored = stored.select(*meta["schema"].fieldNames())
         values = [c for c in meta["schema"].fieldNames() if c not in meta["key"]]
         return latest_by_key(stored, meta["key"], meta["order"], values, keep=meta["keep"])
 
@@ -123,19 +124,26 @@ class KeyedStore:
             f"{self.log_path(name)}/part_run={run_id}/part_epoch={epoch}"
         )
 
-    def compact(self, name: str, **about) -> None:
+    def compact(self, name: str, covered: Column | None = None, **about) -> None:
         """Replace the log by its latest row per key, and report the log rows ``added``, ``kept`` and ``removed``.
 
-        ``added`` counts those written since the compaction before. ``about`` (integers) is stored
-        with the report; see :meth:`compactions`.
+        With ``covered``, a condition on log rows, the others go into the new log as they are and
+        count at a later compaction. ``added`` counts those covered for the first time. ``about``
+        (integers) is stored with the report; see :meth:`compactions`.
         """
         generation = next_version(self.spark, self.generations(name))
         target = f"{self.generations(name)}/v={generation}"
-        rows = self.current(name).sortWithinPartitions(*self.tables[name]["key"])
-        rows.write.parquet(f"{target}/log/part_run={COMPACTED}/part_epoch={COMPACTED}")
-        earlier = F.col("part_run") == COMPACTED
-        before = self.log(name).agg(F.count_if(earlier).alias("kept"), F.count_if(~earlier).alias("added")).first()
-        kept = self.spark.read.parquet(f"{target}/log").count()
+        key, earlier = self.tables[name]["key"], F.col("part_run") == COMPACTED
+        covered = F.lit(True) if covered is None else earlier | F.coalesce(covered, F.lit(False))
+        before = self.log(name).agg(
+            F.count_if(earlier).alias("kept"), F.count_if(covered & ~earlier).alias("added"), F.count_if(~covered).alias("waiting")
+        ).first()
+        if before["waiting"]:
+            parts = ["part_run", "part_epoch"]
+            self.log(name).where(~covered).sortWithinPartitions(*parts, *key).write.partitionBy(*parts).parquet(f"{target}/log")
+        compacted = f"{target}/log/part_run={COMPACTED}/part_epoch={COMPACTED}"
+        self.current(name, covered).sortWithinPartitions(*key).write.parquet(compacted)
+        kept = self.spark.read.parquet(compacted).count()
         report = {**about, "added": before["added"], "kept": kept, "removed": before["kept"] + before["added"] - kept}
         columns = ", ".join(f"{column} bigint" for column in report)
         self.spark.createDataFrame([tuple(report.values())], columns).coalesce(1).write.parquet(f"{target}/report")

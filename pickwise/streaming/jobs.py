@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions import parsing, text
@@ -55,27 +55,54 @@ def run_number(store: KeyedStore, run_id: int | None) -> int:
 MOST_PARTS = 1_000_000  # parts of one micro-batch, so that each has a number of its own
 
 
-def due_batches(batch: DataFrame, epoch: int, counts: str, every: int) -> list[int]:
-    """The source batches of a micro-batch that complete another ``every`` source batches of the stream.
+def batch_sizes(events: DataFrame) -> DataFrame:
+    """Rows per source batch of a table that is read as a stream: what tells when a batch has arrived whole."""
+    return events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("expected"))
 
-    The count is kept in the folder ``counts`` and goes on across restarts.
+
+def due_batches(batch: DataFrame, epoch: int, folder: str, every: int, sizes: DataFrame | None = None) -> list[int]:
+    """The source batches that complete another ``every`` source batches, in ascending order of the whole stream.
+
+    The batches seen are kept in ``folder``, so the count goes on across restarts and a batch spread
+    over several micro-batches counts once. With ``sizes`` (see :func:`batch_sizes`) a batch is due
+    once it and all lower ones have arrived whole, in whatever order their rows come; without, batches
+    are taken to arrive in order.
     """
     if "batch_id" not in batch.columns:
         return [epoch] if (epoch + 1) % every == 0 else []
-    spark, done = batch.sparkSession, 0
-    if complete_versions(spark, counts):
-        done = spark.read.parquet(counts).where(F.col("v") < epoch).agg(F.sum("batches")).first()[0] or 0
-    # One row per source batch.
-    numbered = batch.select("batch_id").distinct().withColumn("n", F.row_number().over(Window.orderBy("batch_id")) + done)
-    write_version(numbered.agg(F.count("n").alias("batches")), counts, epoch)
-    return [row[0] for row in numbered.where(F.col("n") % every == 0).orderBy("n").collect()]
-
-
-def compacting_ratings_handler(store: KeyedStore, every: int = 1000):
+    spark, after = batch.sparkSession, None
+    if complete_versions(spark, f"{folder}/due"):
+        after = spark.read.parquet(f"{folder}/due").where(F.col("v") < epoch).agg(F.max("through")).first()[0]
+    write_version(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/seen", epoch)
+    seen = spark.read.parquet(f"{folder}/seen").where(F.col("v") <= epoch).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
+    done = 0
+    if after is not None:
+        done = seen.where(F.col("batch_id") <= after).count()
+        seen = seen.where(F.col("batch_id") > after)
+    # One row per source batch since the last one due.
+    numbered = seen.withColumn("n", F.row_number().over(Window.orderBy("batch_id")) + done).where(F.col("n") % every == 0)
+    if sizes is not None:
+        awaited = sizes if after is None else sizes.where(F.col("batch_id") > after)
+        awaited = awaited.join(seen, "batch_id", "left").where(F.col("expected") > F.coalesce("rows", F.lit(0)))
+        lowest = awaited.agg(F.min("batch_id")).first()[0]
+        if lowest is not None:
+            numbered = numbered.where(F.col("batch_id") < lowest)
+    due = [row["batch_id"] for row in numbered.orderBy("n").collect()]
+    write_version(spark.createDataFrame([(due[-1] if due else after,)], "through bigint"), f"{folder}/due", epoch)
+    return due
+
+
+def up_to(run: int, last: int) -> Column:
+    """Whether a stored rating is of source batch ``last`` or a lower one, or of a run before ``run``."""
+    return (F.col("run_id") < run) | (F.col("batch_id") <= last)
+
+
+def compacting_ratings_handler(store: KeyedStore, every: int = 1000, sizes: DataFrame | None = None):
     """Handler logging each rating in ``user_ratings`` and compacting that log after ``every`` source batches.
 
-    A compaction is stored with the micro-batch and part it belongs to, so one that is handed over
-    again after a stop isn't repeated.
+    A compaction covers the ratings up to its source batch; those of later batches that came early stay
+    in the log as they are. It is stored with the micro-batch and part it belongs to, so one that is
+    handed over again after a stop isn't repeated. ``sizes``: see :func:`due_batches`.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -83,7 +110,7 @@ def compacting_ratings_handler(store: KeyedStore, every: int = 1000):
         batch = _with_batch(batch, epoch).persist()
         try:
             records = ratings_of(batch, epoch).withColumn("run_id", F.lit(run))
-            due = due_batches(batch, epoch, f"{store.root}/batch_counts", every)
+            due = due_batches(batch, epoch, f"{store.root}/source_batches/{run}", every, sizes)
             done = store.compactions("user_ratings")
             finished = -1
             if done is not None:
@@ -96,7 +123,7 @@ def compacting_ratings_handler(store: KeyedStore, every: int = 1000):
                 if part > finished:
                     store.upsert(own, "user_ratings", epoch * MOST_PARTS + part, run, every_row=True)
                     if last is not None:
-                        store.compact("user_ratings", run=run, epoch=epoch, part=part, through_batch=last)
+                        store.compact("user_ratings", up_to(run, last), run=run, epoch=epoch, part=part, through_batch=last)
                 after = last
         finally:
             batch.unpersist()

@@ -3,6 +3,7 @@
 import datetime
 import os
 import random
+from functools import partial
 
 import duckdb
 import pytest
@@ -37,6 +38,7 @@ def in_parts(spark, data_root, tmp_path_factory):
         streams.stream_word_counts,
         streams.ingest_ratings_replayable,
         events.user_running_rating_counts,
+        partial(streams.compact_served_ratings, every=300),
     ],
 )
 def test_part_files_give_the_rows_of_one_file(spark, data_root, in_parts, monkeypatch, job):
@@ -132,6 +134,25 @@ def test_retraining_follows_source_batches(spark, scratch, monkeypatch):
     assert seen[:2] == [1000, 2000] and len(seen) == 4
 
 
+def test_retraining_waits_for_batches_that_come_late(spark, scratch, monkeypatch):
+    history = spark.createDataFrame([(1, 1, 1.0)], "user int, item int, preference float")
+    log = spark.createDataFrame([], jobs.RATINGS_SCHEMA)
+    # Made-up ratings: every batch rates the same product; odd batches come first, and batch 4 in both halves.
+    rows = [(b, b, f"7:1:{b}.0") for b in (1, 3, 5, 4, 2, 4, 6)]
+    events = spark.createDataFrame(rows, "seq long, batch_id long, value string")
+    maintainer = TopKMaintainer(spark, scratch, history, log, retrain_every=2, sizes=jobs.batch_sizes(events))
+    seen = []
+
+    def retrain(epoch):
+        current = maintainer.store.current("user_ratings", jobs.up_to(maintainer.stream_run, maintainer.through))
+        seen.append((epoch, maintainer.through, current.first()["preference"]))
+
+    monkeypatch.setattr(maintainer, "retrain", retrain)
+    for epoch, half in enumerate((rows[:4], rows[4:])):
+        maintainer(spark.createDataFrame(half, events.schema), epoch)
+    assert seen == [(1, 2, 2.0), (1, 4, 4.0), (1, 6, 6.0)]
+
+
 def test_popularity_lists_match_a_plain_ranking(spark):
     draw = random.Random(4)
     pairs = {(u, min(40, int(draw.expovariate(0.12)) + 1)): draw.choice([1.0, 2.0, 0.0]) for u in range(60) for _ in range(9)}
