@@ -33,9 +33,16 @@ NOVEL = "novel"
 KINDS = [*FORMS, NOVEL]
 
 _ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_SENSITIVE = re.compile(r"\b(?:key|secret|token|password|passwd|pwd|credentials?|auth|authorization|bearer|private|signature)\b", re.I)
+# Sensitive words count as parts of identifiers too: between underscores, digits and camel-case steps. The
+# longer ones also count when glued to other letters on one side (dbpassword, passwordhash).
+_STEP = r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+_BEGIN, _END = rf"(?:(?<![A-Za-z])|{_STEP})", rf"(?:(?![A-Za-z])|{_STEP})"
+_LONG = "(?i:secrets?|tokens?|passwords?|passwd|pwd|credentials?|signatures?)"
+_SHORT = "(?i:keys?|(?:api|access|account)keys?|auth|authorization|bearer|private)"
+_SENSITIVE = re.compile(f"{_BEGIN}{_SHORT}{_END}|{_BEGIN}{_LONG}|{_LONG}{_END}")
 _SENSITIVE_PARTS = ("key", "secret", "token", "passw", "pwd", "credential", "auth", "bearer", "private", "signature")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16  # characters of a candidate
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % (LEAST - 2))
 REACH = 64  # characters between a sensitive word and a candidate at most
 AROUND = 512  # characters of text on either side that may explain a candidate
 
