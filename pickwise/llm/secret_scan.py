@@ -8,6 +8,7 @@ adds a few bytes to the compressed text; a key or password adds nearly all of it
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -61,9 +62,50 @@ def novelty(candidate: str, around: str) -> float:
     """The share of a string's bytes that it adds to the compressed text when its surroundings are known."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
-    lead = around[-32:].encode()
     own = candidate.encode()
-    return (len(packer.compress(lead + own)) - len(packer.compress(lead))) / len(own)
+    return (len(packer.compress(own)) - len(packer.compress(b""))) / len(own)
+
+
+def reads_as_name(candidate: str) -> bool:
+    """Whether a string looks made of words, as names and paths are, with two numbers at most.
+
+    Few random strings do: of those of 24 small letters and digits, about one in 700.
+    """
+    parts = re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", candidate)
+    if sum(map(len, parts)) < 3 * len(parts) or sum(part.isdigit() for part in parts) > 2:
+        return False
+    return not re.search("[b-df-hj-np-tv-xz]{4}", candidate, re.I)
+
+
+def surroundings(text: str, begin: int, end: int) -> str:
+    """The text around a candidate that may explain it.
+
+    A key that stands there again doesn't explain itself, so its copies are taken out; a name's stay.
+    """
+    own = text[begin:end].rstrip("=")
+    if reads_as_name(own):
+        return text[max(0, begin - AROUND) : begin] + "\n" + text[end : end + AROUND]
+    reach = AROUND + len(own)  # copies that the edge would cut are found whole
+    before, after = text[max(0, begin - reach) : begin].replace(own, " "), text[end : end + reach].replace(own, " ")
+    return before[-AROUND:] + "\n" + after[:AROUND]
+
+
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Begin and end of each string with letters and digits that starts close after a sensitive word, once."""
+    seen = set()
+    for word in _SENSITIVE.finditer(text):
+        for match in _CANDIDATE.finditer(text, word.end(), word.end() + REACH + LEAST):
+            begin, end = _CANDIDATE.match(text, match.start()).span()  # to its end, however far
+            attached = begin == word.end()
+            while attached and begin < end and text[begin] in "_-":
+                begin += 1
+            own = text[begin:end]
+            if begin in seen or len(own) < LEAST or not (re.search("[0-9]", own) and re.search("[A-Za-z]", own)):
+                continue
+            if attached and reads_as_name(own):  # the rest of the name that the word is part of
+                continue
+            seen.add(begin)
+            yield begin, end
 
 
 def find_secrets(text: str, threshold: float = 0.8) -> list[tuple[str, int, int]]:
@@ -81,17 +123,10 @@ def find_secrets(text: str, threshold: float = 0.8) -> list[tuple[str, int, int]
         found += [(kind, m.start(), m.end()) for m in form.finditer(text) if len(m[m.lastindex]) >= least]
     if any(x in low for x in _SENSITIVE_PARTS):
         covered = [(begin, end) for _, begin, end in found]
-        for word in _SENSITIVE.finditer(text):
-            match = _CANDIDATE.search(text, word.end(), word.end() + REACH)
-            if not match:
-                continue
-            match = _CANDIDATE.match(text, match.start())  # to its end, however far
-            begin, end = match.span()
-            own = match[0]
-            if any(a < end and begin < b for a, b in covered) or not (re.search("[0-9]", own) and re.search("[A-Za-z]", own)):
+        for begin, end in candidates(text):
+            if any(a < end and begin < b for a, b in covered):
                 continue
-            around = text[max(0, begin - AROUND) : begin] + "\n" + text[end : end + AROUND]
-            if novelty(own, around) >= threshold:
+            if novelty(text[begin:end], surroundings(text, begin, end)) >= threshold:
                 found.append((NOVEL, begin, end))
                 covered.append((begin, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
