@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickwise.llm.inputs import texts
 from pickwise.llm.tokens import token_count
 from pickwise.sources.tables import read_table
 
@@ -17,9 +16,10 @@ from pickwise.sources.tables import read_table
 def length_histogram(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Documents per encoded length: (n_tokens, documents). Null and empty texts have length 0.
 
-    An empty table gives an empty histogram; repeated rows count each time.
+    An empty table gives an empty histogram; repeated rows count each time, and rows without a
+    doc_id count too.
     """
-    lengths = texts(docs).select(token_count("text", tokenizer).alias("n_tokens"))
+    lengths = docs.select(token_count(F.coalesce(docs["text"], F.lit("")), tokenizer).alias("n_tokens"))
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
 
 

@@ -37,7 +37,7 @@ def test_slices_of_a_batch_give_the_same_ids(vocabulary):
 
 
 def test_histogram_answers_every_limit(odd, none, vocabulary):
-    lengths = [len(x) for x in plain_ids(vocabulary, [text for _, text in [*odd_texts(), odd_texts()[0]]])]
+    lengths = [len(x) for x in plain_ids(vocabulary, [*(text for _, text in [*odd_texts(), odd_texts()[0]]), "no id"])]
     histogram = length_histogram(odd, vocabulary)
     assert dict(map(tuple, histogram.collect())) == Counter(lengths)
     totals = context_totals(histogram)
