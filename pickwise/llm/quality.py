@@ -84,6 +84,11 @@ class QualityModel:
     shares: np.ndarray
     bias: float
 
+    @property
+    def learned(self) -> bool:
+        """Whether training had any text; without, every score is 0.5."""
+        return bool(self.bias or self.shares.any())
+
     def scores(self, texts: pa.Array, seen: dict[str, float] | None = None) -> np.ndarray:
         """The chance of label 1 for each text of a batch; texts without words get the bias alone."""
         seen = {} if seen is None else seen
@@ -195,8 +200,12 @@ def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the model accepts, with all their columns."""
-    return docs.where(quality_score(docs["text"], train_quality(docs, labels)) >= ACCEPTED)
+    """The documents that the model accepts, with all their columns.
+
+    All stay if there was nothing to learn from: no labelled document outside the held-out quarter.
+    """
+    model = train_quality(docs, labels)
+    return docs.where(quality_score(docs["text"], model) >= ACCEPTED) if model.learned else docs
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
