@@ -36,8 +36,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in 2048-token training sequences."""
-    return packed_documents(docs)
+    """The place of every document's tokens in 2048-token training sequences, those without a doc_id included."""
+    return packed_documents(docs, without_id=True)
 
 
 STAGES = [

@@ -90,28 +90,41 @@ def find_windows(text: Column | str, index: dict) -> Column:
     return find(text)
 
 
-def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, spans) of every document: where it holds windows of ``benchmark`` items.
+def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Column:
+    """``n_words`` and ``spans`` of each row of ``docs``: where its text holds windows of ``benchmark`` items.
 
     ``benchmark`` has item_id and text; an item of fewer words than ``window``, but not none, is one
     window. Null texts have no words; items without an id are left out. The benchmark is read in
-    blocks of up to 64 MB of text, and the documents once for each block, so that no index sent to
-    the tasks outgrows them.
+    blocks of up to 64 MB of text, and the documents' words are counted once for each block.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // INDEX_BYTES
-    plain = texts(docs)
-    found = None
+    parts = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         listed = [(row["item_id"], words(row["text"])) for row in own.toLocalIterator()]
         index = window_index(listed, word_frequencies(docs, {w for _, ws in listed for w in ws}), window)
-        spans = plain.select("doc_id", find_windows("text", index).alias("found")).select("doc_id", "found.*")
-        found = spans if found is None else found.unionAll(spans)
-    if blocks > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
-    return found
+        parts.append(find_windows(F.coalesce(docs["text"], F.lit("")), index))
+    if blocks == 1:
+        return parts[0]
+    return F.struct(parts[0]["n_words"].alias("n_words"), F.concat(*(part["spans"] for part in parts)).alias("spans"))
+
+
+def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, n_words, spans) of every document: where it holds windows of ``benchmark`` items."""
+    plain = texts(docs)
+    return plain.select("doc_id", passages(plain, benchmark, window).alias("found")).select("doc_id", "found.*")
+
+
+def _words_hit(spans: str) -> Column:
+    """How many words of a text its spans cover."""
+    hit = F.size(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["begin"], s["end"] - 1)))))
+    return F.when(F.size(spans) > 0, hit).otherwise(0).cast("long")
+
+
+def _substantial(n_hit: Column, n_words: Column) -> Column:
+    return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -120,22 +133,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     A document is contaminated if windows cover at least one in 20 of its words. ``items_sha256``
     is of the items' ids, sorted as strings and joined by commas; without items, of the empty text.
     """
-    hit = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["end"] - 1)))))
     items = F.array_sort(F.transform(F.array_distinct(F.col("spans.item_id")), lambda i: i.cast("string")))
     counted = benchmark_spans(docs, benchmark, window).select(
         "doc_id",
         "n_words",
-        F.when(F.size("spans") > 0, hit).otherwise(0).cast("long").alias("n_hit"),
+        _words_hit("spans").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
     )
-    return counted.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+    return counted.withColumn("contaminated", _substantial(F.col("n_hit"), F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, with all their columns."""
-    found = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    """The rows whose text isn't contaminated, with all their columns; a doc_id isn't needed."""
+    found = docs.withColumn("_found", passages(docs, benchmark))
+    return found.where(~_substantial(_words_hit("_found.spans"), F.col("_found.n_words"))).select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:

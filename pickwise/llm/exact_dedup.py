@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pickwise.llm import golomb
-from pickwise.llm.inputs import keep_ids, shuffle_parts, texts
+from pickwise.llm.inputs import one_row_each, shuffle_parts, texts
 from pickwise.sources.tables import read_table
 
 FINGERPRINT_BITS = 40
 PAGE_BITS = 15  # a bitmap page: 32,768 bits
 SENT_AT_ONCE = 1 << 20
+NO_ID = -(1 << 63)  # stands for a missing doc_id, before all others
 
 
 @F.arrow_udf(StringType())
@@ -126,8 +127,16 @@ def exact_duplicates(docs: DataFrame, slot_bits: int = 26) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    """One row of each group of equal texts, with all its columns: that of the largest doc_id.
+
+    A row is known by its doc_id and text together, so of a repeated row one stays. Rows without a
+    doc_id take part; one stays if no row with a doc_id has the same text.
+    """
+    lower = _lower_ascii(F.coalesce(docs["text"], F.lit("")))
+    rows = docs.withColumns({"_id": F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), "_text": F.xxhash64(F.sha2(lower, 256))})
+    found = exact_duplicates(rows.select(F.col("_id").alias("doc_id"), "text")).where("kept")
+    chosen = found.groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text_sha256").alias("_text")).agg(F.count("*").alias("n"))
+    return one_row_each(rows, chosen, ["_id", "_text"]).select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

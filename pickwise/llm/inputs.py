@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def texts(docs: DataFrame, *others: str) -> DataFrame:
+def texts(docs: DataFrame, *others: str, without_id: bool = False) -> DataFrame:
     """``doc_id`` and ``text`` of each document, and the columns named; a null text becomes "".
 
-    Rows without a doc_id can't be reported and are left out. Every other column is dropped, so
-    none can clash with the names an operator adds.
+    Rows without a doc_id can't be reported and are left out, unless ``without_id`` is set. Every
+    other column is dropped, so none can clash with the names an operator adds.
     """
     columns = [docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text")]
-    return docs.where(docs["doc_id"].isNotNull()).select(*columns, *(docs[name] for name in others))
+    named = docs if without_id else docs.where(docs["doc_id"].isNotNull())
+    return named.select(*columns, *(docs[name] for name in others))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose doc_id is in the first column of ``ids``."""
-    wanted = ids.toDF("wanted_id")
-    return docs.join(wanted, docs["doc_id"] == wanted["wanted_id"], "left_semi")
+def one_row_each(rows: DataFrame, chosen: DataFrame, key: list[str]) -> DataFrame:
+    """One of the ``rows`` for each ``key`` in ``chosen``, whose ``n`` is how many rows have it.
+
+    Only rows with a repeated key are gathered to pick one.
+    """
+    chosen = chosen.select(*key, "n").checkpoint()
+    once = rows.join(chosen.where("n = 1"), key, "left_semi")
+    return once.unionAll(rows.join(chosen.where("n > 1"), key, "left_semi").dropDuplicates(key))
 
 
 def shuffle_parts(df: DataFrame) -> int:

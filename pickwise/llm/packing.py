@@ -109,18 +109,23 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     return placed.select(*items.columns, "_place.sequence_id", "_place.offset")
 
 
-def document_pieces(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer: str | None = None) -> DataFrame:
+def document_pieces(
+    docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer: str | None = None, without_id: bool = False
+) -> DataFrame:
     """Each document's token ids and a closing 0, in pieces of at most ``capacity``.
 
     Columns: doc_id, piece, start, length, ids (little-endian unsigned 32-bit integers). Only
-    longer documents are cut. A null or empty text is one piece that holds the closing 0.
+    longer documents are cut. A null or empty text is one piece that holds the closing 0. Rows
+    without a doc_id are left out, unless ``without_id`` is set.
     """
-    return texts(docs).select("doc_id", F.inline(token_pieces("text", capacity, tokenizer)))
+    return texts(docs, without_id=without_id).select("doc_id", F.inline(token_pieces("text", capacity, tokenizer)))
 
 
-def packed_documents(docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer: str | None = None) -> DataFrame:
+def packed_documents(
+    docs: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer: str | None = None, without_id: bool = False
+) -> DataFrame:
     """Every piece of every document with its place in a sequence, and the CRC-32 of its ids."""
-    pieces = document_pieces(docs, capacity, tokenizer)
+    pieces = document_pieces(docs, capacity, tokenizer, without_id)
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(narrow.checkpoint(), capacity)
 

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import components
-from pickwise.llm.inputs import keep_ids, texts
+from pickwise.llm.inputs import one_row_each, texts
 from pickwise.sources.tables import read_table
 
 BYTES = 8
 SEED = 42
+NO_ID = (1 << 63) - 1  # stands for a missing doc_id, after all others
 
 
 def _simhash(words: list[bytes], shingle: int) -> bytes:
@@ -40,8 +41,8 @@ def _simhash(words: list[bytes], shingle: int) -> bytes:
     return np.packbits(votes * 2 > len(rows)).tobytes()
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint): the 64-bit SimHash of each text's word shingles, repeats included.
+def fingerprints(docs: DataFrame, shingle: int = 3, *others: str) -> DataFrame:
+    """(doc_id, fingerprint) and the columns named: the 64-bit SimHash of each text's word shingles, repeats included.
 
     A-Z is lower-cased and words end at ASCII white space. A text of fewer words than ``shingle``
     is one shingle; one without words has the fingerprint 0.
@@ -53,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         codes = b"".join([_simhash(x.as_py().split(), shingle) for x in lower])
         return pa.array(np.frombuffer(codes, ">i8").astype(np.int64))
 
-    return texts(docs).select("doc_id", simhash("text").alias("fingerprint"))
+    return texts(docs, *others).select("doc_id", simhash("text").alias("fingerprint"), *others)
 
 
 def chain_budgets(distance: int) -> np.ndarray:
@@ -151,9 +152,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with all its columns."""
-    found = near_duplicates(docs, shingle, distance)
-    return keep_ids(docs, found.where("doc_id = component_id").select("doc_id"))
+    """One row of each component, that of the smallest doc_id, with all its columns.
+
+    A row is known by its doc_id and text together, so of a repeated row one stays. Rows without a
+    doc_id take part and come last.
+    """
+    key = {"_id": F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), "_text": F.xxhash64(F.coalesce(docs["text"], F.lit("")))}
+    keyed = docs.withColumns(key)
+    rows = keyed.select(F.col("_id").alias("doc_id"), "text", "_text")
+    counted = fingerprints(rows, shingle, "_text").groupBy("fingerprint", "doc_id", "_text").agg(F.count("*").alias("n"))
+    prints = counted.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "_text", "n")).alias("first")).checkpoint()
+    roots = components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("id")), distance))
+    joined = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+    firsts = joined.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+    chosen = firsts.select(F.col("first.doc_id").alias("_id"), "first._text", "first.n")
+    return one_row_each(keyed, chosen, ["_id", "_text"]).select(*docs.columns)
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

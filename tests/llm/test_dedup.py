@@ -51,6 +51,18 @@ def test_dropping_keeps_columns(odd, none):
     assert drop_near_duplicates(odd).columns == odd.columns
 
 
+def test_dropping_takes_rows_as_they_are(odd):
+    texts = [*odd_texts(), odd_texts()[0], (None, "no id")]
+    largest = {}
+    for doc_id, text in texts:
+        largest[lower_ascii(text)] = max(-1 if doc_id is None else doc_id, largest.get(lower_ascii(text), -1))
+    rows = drop_exact_duplicates(odd.unionAll(odd.where("doc_id is null"))).collect()
+    assert sorted((lower_ascii(r["text"]), -1 if r["doc_id"] is None else r["doc_id"]) for r in rows) == sorted(largest.items())
+    root = plain_components({10**6 if i is None else i: plain_simhash(text) for i, text in texts}, 3)
+    rows = drop_near_duplicates(odd.unionAll(odd.where("doc_id is null"))).collect()
+    assert sorted(10**6 if r["doc_id"] is None else r["doc_id"] for r in rows) == sorted(set(root.values()))
+
+
 def plain_simhash(text):
     words = lower_ascii(text).encode().split()
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

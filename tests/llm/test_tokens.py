@@ -100,6 +100,11 @@ def test_packed_documents_hold_every_id(odd, none, vocabulary):
     assert document_pieces(none, tokenizer=vocabulary).columns == ["doc_id", "piece", "start", "length", "ids"]
 
 
+def test_documents_without_an_id_can_be_packed(odd, vocabulary):
+    rows = packed_documents(odd, tokenizer=vocabulary, without_id=True).collect()
+    assert [r["start"] for r in rows if r["doc_id"] is None] == [0]
+
+
 def test_pack_with_ties_and_other_columns(spark):
     items = spark.range(3000).selectExpr("id % 7 as key", "1 + id % 50 as length", "'x' as sequence_id")
     rows = pack(items, 64).collect()
