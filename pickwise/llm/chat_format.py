@@ -31,6 +31,8 @@ LAYOUTS = {
     ("input", "instruction", "output"): [("user", "instruction", "input"), ("assistant", "output")],
     ("prompt", "response", "system"): [("system", "system"), ("user", "prompt"), ("assistant", "response")],
     ("messages[].content", "messages[].role"): ("messages", "role", "content"),
+    ("messages[].content", "messages[].name", "messages[].role"): ("messages", "role", "content"),
+    ("messages[]",): ("messages", "role", "content"),  # an empty list: no turns
     ("conversations[].from", "conversations[].value"): ("conversations", "from", "value"),
 }
 #: Other layouts' names of roles.
@@ -54,32 +56,42 @@ def fingerprint(paths: object) -> str:
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
 
 
-def record_turns(record: dict) -> list[dict[str, str]] | None:
-    """The turns of a record of a known layout, else None. Null roles and texts become ""."""
+def _said(value: object) -> str:
+    """A field as text: null is empty, and what is no string is written as JSON. Half a surrogate pair becomes "?"."""
+    text = value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+    return text.encode(errors="replace").decode()
+
+
+def record_turns(record: object) -> list[dict[str, str]] | None:
+    """The turns of a record of a known layout, else None.
+
+    Null roles and texts become "", and numbers and truth values are written as in JSON.
+    """
     mapping = MAPPINGS.get(fingerprint(field_paths(record)))
     if mapping is None:
         return None
     if isinstance(mapping, tuple):
         listed, role, text = mapping
-        return [{"role": ROLES.get(x[role], x[role]) or "", "text": x[text] or ""} for x in record[listed]]
+        said = [(_said(x.get(role)), _said(x.get(text))) for x in record[listed]]
+        return [{"role": ROLES.get(name, name), "text": own} for name, own in said]
     turns = []
     for role, *fields in mapping:
-        role = record[role[1:-1]] or "" if role[0] == "<" else role
-        texts = [record[field] or "" for field in fields]
+        role = _said(record[role[1:-1]]) if role[0] == "<" else role
+        texts = [_said(record[field]) for field in fields]
         turns.append({"role": role, "text": "\n\n".join(texts if len(texts) == 1 else filter(None, texts))})
     return turns
 
 
 def canonical_turns(record: Column | str) -> Column:
-    """A JSON record as an array of turns (role, text); null if its layout is unknown or it is no object."""
+    """A JSON record as an array of turns (role, text); null if its layout is unknown, it is no object or no JSON."""
 
     @F.arrow_udf("array<struct<role:string,text:string>>")
     def convert(batch: pa.Array) -> pa.Array:
         def turns(value: str | None) -> list[dict[str, str]] | None:
             try:
                 return record_turns(json.loads(value or "null"))
-            except ValueError:
-                return None
+            except (ValueError, LookupError, TypeError, AttributeError, RecursionError):
+                return None  # no JSON, or fields that only look like those of a layout
 
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         return pa.array([turns(x.as_py()) for x in batch], kind)

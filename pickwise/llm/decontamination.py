@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm.inputs import texts
+from pickwise.llm.inputs import free_names, texts
 from pickwise.sources.tables import read_table
 
 WINDOW = 13
@@ -146,8 +146,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows whose text isn't contaminated, with all their columns; a doc_id isn't needed."""
-    found = docs.withColumn("_found", passages(docs, benchmark))
-    return found.where(~_substantial(_words_hit("_found.spans"), F.col("_found.n_words"))).select(*docs.columns)
+    (found,) = free_names(docs, "found")
+    marked = docs.withColumn(found, passages(docs, benchmark))
+    return marked.where(~_substantial(_words_hit(f"{found}.spans"), F.col(f"{found}.n_words"))).select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pickwise.llm import golomb
-from pickwise.llm.inputs import one_row_each, shuffle_parts, texts
+from pickwise.llm.inputs import free_names, one_row_each, shuffle_parts, texts
 from pickwise.sources.tables import read_table
 
 FINGERPRINT_BITS = 40
@@ -132,11 +132,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     A row is known by its doc_id and text together, so of a repeated row one stays. Rows without a
     doc_id take part; one stays if no row with a doc_id has the same text.
     """
+    row, digest = free_names(docs, "row", "digest")
     lower = _lower_ascii(F.coalesce(docs["text"], F.lit("")))
-    rows = docs.withColumns({"_id": F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), "_text": F.xxhash64(F.sha2(lower, 256))})
-    found = exact_duplicates(rows.select(F.col("_id").alias("doc_id"), "text")).where("kept")
-    chosen = found.groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text_sha256").alias("_text")).agg(F.count("*").alias("n"))
-    return one_row_each(rows, chosen, ["_id", "_text"]).select(*docs.columns)
+    rows = docs.withColumns({row: F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), digest: F.xxhash64(F.sha2(lower, 256))})
+    found = exact_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("kept")
+    chosen = found.groupBy(F.col("doc_id").alias(row), F.xxhash64("text_sha256").alias(digest)).agg(F.count("*"))
+    return one_row_each(rows, chosen, [row, digest]).select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,26 @@ def texts(docs: DataFrame, *others: str, without_id: bool = False) -> DataFrame:
     return named.select(*columns, *(docs[name] for name in others))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The ``names``, each with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
 def one_row_each(rows: DataFrame, chosen: DataFrame, key: list[str]) -> DataFrame:
-    """One of the ``rows`` for each ``key`` in ``chosen``, whose ``n`` is how many rows have it.
+    """One of the ``rows`` for each ``key`` in ``chosen``, which has the columns of ``key`` and last how many rows have it.
 
     Only rows with a repeated key are gathered to pick one.
     """
-    chosen = chosen.select(*key, "n").checkpoint()
-    once = rows.join(chosen.where("n = 1"), key, "left_semi")
-    return once.unionAll(rows.join(chosen.where("n > 1"), key, "left_semi").dropDuplicates(key))
+    chosen = chosen.checkpoint()
+    times = F.col(chosen.columns[-1])
+    once = rows.join(chosen.where(times == 1), key, "left_semi")
+    return once.unionAll(rows.join(chosen.where(times > 1), key, "left_semi").dropDuplicates(key))
 
 
 def shuffle_parts(df: DataFrame) -> int:

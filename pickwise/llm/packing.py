@@ -85,10 +85,10 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """
     items = items.drop("sequence_id", "offset")
     parts = shuffle_parts(items)
-    others = [c for c in items.columns if c != "length"]
-    dealt = items.withColumn("_part", bucket(F.struct(*others) if others else F.lit(0), parts))
-    counts = dealt.groupBy("length", "_part").agg(F.count("*").alias("_n"))
-    totals = counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()  # a row per length: at most ``capacity``
+    # Kept whole in one column, the items' own columns can't clash with those added here.
+    dealt = items.select("length", F.struct(*items.columns).alias("item")).withColumn("part", bucket("item", parts))
+    counts = dealt.groupBy("length", "part").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # a row per length: at most ``capacity``
     places = _places(best_two_fit({row["length"]: row["n"] for row in totals}, capacity))
 
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
@@ -101,12 +101,11 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
             [pa.array(row[:, 3] + sequence), pa.array(row[:, 4] + turn * size)], ["sequence_id", "offset"]
         )
 
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("length", "_part").orderBy(*(others or ["length"]))
-    ranked = dealt.withColumn("_nth", F.row_number().over(within) - 1).join(firsts, ["length", "_part"])
-    placed = ranked.withColumn("_place", place("length", F.col("_first") + F.col("_nth")))
-    return placed.select(*items.columns, "_place.sequence_id", "_place.offset")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("length", "part").orderBy("item")
+    ranked = dealt.withColumn("nth", F.row_number().over(within) - 1).join(firsts, ["length", "part"])
+    return ranked.select("item", place("length", F.col("first") + F.col("nth")).alias("place")).select("item.*", "place.*")
 
 
 def document_pieces(

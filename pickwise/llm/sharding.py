@@ -38,26 +38,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 7) -> Dat
     """
     rows = rows.drop("shard", "slot")
     parts = shuffle_parts(rows)
-    own = F.struct(*rows.columns)
-    split = rows.withColumn("_part", bucket(own, parts)).withColumn("_lot", F.xxhash64(F.lit(seed), own))
-    counts = {row["_part"]: row["count"] for row in split.groupBy("_part").count().collect()}  # a row per part
+    # Kept whole in one column, the rows' own columns can't clash with those added here.
+    own = rows.select(F.struct(*rows.columns).alias("row"))
+    split = own.withColumn("part", bucket("row", parts)).withColumn("lot", F.xxhash64(F.lit(seed), "row"))
+    counts = {row["part"]: row["count"] for row in split.groupBy("part").count().collect()}  # a row per part
     matrix = communication_matrix([counts.get(part, 0) for part in range(parts)], shards, seed)
     ends = rows.sparkSession.createDataFrame(
-        [(part, row) for part, row in enumerate(matrix.cumsum(axis=1).tolist())], "_part int, _ends array<long>"
+        [(part, row) for part, row in enumerate(matrix.cumsum(axis=1).tolist())], "part int, ends array<long>"
     )
-    turn = F.row_number().over(Window.partitionBy("_part").orderBy("_lot")) - 1
-    shard = sum(((F.col("_turn") >= F.col("_ends")[i]).cast("int") for i in range(shards - 1)), F.lit(0))
-    dealt = split.withColumn("_turn", turn).join(ends, "_part").select(*rows.columns, shard.alias("shard")).checkpoint()
+    turn = F.row_number().over(Window.partitionBy("part").orderBy("lot")) - 1
+    shard = sum(((F.col("turn") >= F.col("ends")[i]).cast("int") for i in range(shards - 1)), F.lit(0))
+    dealt = split.withColumn("turn", turn).join(ends, "part").select("row", shard.alias("shard")).checkpoint()
 
     # A shard's random order is ranked in pieces: by the piece first, then within it.
-    again = dealt.withColumn("_lot", F.xxhash64(F.lit(seed + 1), own))
-    again = again.withColumn("_piece", F.pmod(F.shiftright("_lot", 20), F.lit(parts)).cast("int"))
-    before = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = again.groupBy("shard", "_piece").agg(F.count("*").alias("_n"))
-    firsts = firsts.select("shard", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    nth = F.row_number().over(Window.partitionBy("shard", "_piece").orderBy("_lot")) - 1
-    ranked = again.withColumn("_nth", nth).join(firsts, ["shard", "_piece"])
-    return ranked.select(*rows.columns, "shard", (F.col("_first") + F.col("_nth")).alias("slot"))
+    again = dealt.withColumn("lot", F.xxhash64(F.lit(seed + 1), "row"))
+    again = again.withColumn("piece", F.pmod(F.shiftright("lot", 20), F.lit(parts)).cast("int"))
+    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = again.groupBy("shard", "piece").agg(F.count("*").alias("n"))
+    firsts = firsts.select("shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    nth = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("lot")) - 1
+    ranked = again.withColumn("nth", nth).join(firsts, ["shard", "piece"])
+    return ranked.select("row.*", "shard", (F.col("first") + F.col("nth")).alias("slot"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

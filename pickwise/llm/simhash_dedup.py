@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import components
-from pickwise.llm.inputs import one_row_each, texts
+from pickwise.llm.inputs import free_names, one_row_each, texts
 from pickwise.sources.tables import read_table
 
 BYTES = 8
@@ -157,16 +157,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     A row is known by its doc_id and text together, so of a repeated row one stays. Rows without a
     doc_id take part and come last.
     """
-    key = {"_id": F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), "_text": F.xxhash64(F.coalesce(docs["text"], F.lit("")))}
+    row, digest = free_names(docs, "row", "digest")
+    key = {row: F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), digest: F.xxhash64(F.coalesce(docs["text"], F.lit("")))}
     keyed = docs.withColumns(key)
-    rows = keyed.select(F.col("_id").alias("doc_id"), "text", "_text")
-    counted = fingerprints(rows, shingle, "_text").groupBy("fingerprint", "doc_id", "_text").agg(F.count("*").alias("n"))
-    prints = counted.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "_text", "n")).alias("first")).checkpoint()
+    rows = keyed.select(F.col(row).alias("doc_id"), "text", F.col(digest).alias("digest"))
+    counted = fingerprints(rows, shingle, "digest").groupBy("fingerprint", "doc_id", "digest").agg(F.count("*").alias("n"))
+    prints = counted.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "digest", "n")).alias("first")).checkpoint()
     roots = components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("id")), distance))
     joined = prints.join(roots, prints["fingerprint"] == roots["node"], "left")
     firsts = joined.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
-    chosen = firsts.select(F.col("first.doc_id").alias("_id"), "first._text", "first.n")
-    return one_row_each(keyed, chosen, ["_id", "_text"]).select(*docs.columns)
+    chosen = firsts.select(F.col("first.doc_id").alias(row), F.col("first.digest").alias(digest), "first.n")
+    return one_row_each(keyed, chosen, [row, digest]).select(*docs.columns)
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
             pa.default_memory_pool().release_unused()
 
 
-def _encoder(path: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process."""
     return per_process("word encoder", path, lambda: WordEncoder(path))
 
 
@@ -121,7 +122,7 @@ def token_count(text: Column | str, path: str | None = None) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             for part in slices(batch):
                 yield pa.array(np.diff(encoder.encode(part)[1], prepend=0), pa.int64())
@@ -139,7 +140,7 @@ def token_pieces(text: Column | str, length: int, path: str | None = None, end_i
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             for part in slices(batch):
                 yield _pieces(*encoder.encode(part), length, end_id)

@@ -11,13 +11,15 @@ REGISTRY = "pickwise_worker_state"
 
 
 def per_process(name: str, version: object, make: Callable[[], Any]) -> Any:
-    """``make()``'s result, kept in the process under ``name`` until another ``version`` is asked for.
+    """``make()``'s result, kept in the process until another ``name`` or ``version`` is asked for.
 
-    The package travels to the workers by value, so its own module variables
-    start anew in each task; a module registered by name lives as long as the process.
+    A process keeps one such thing at a time: a worker that goes from one job to the next lets go
+    of what the last job needed. The package travels to the workers by value, so its own module
+    variables start anew in each task; a module registered by name lives as long as the process.
     """
     made = sys.modules.setdefault(REGISTRY, types.ModuleType(REGISTRY)).__dict__
-    if name not in made or made[name][0] != version:
-        made[name] = None, None  # the old one goes before the new one comes
-        made[name] = version, make()
-    return made[name][1]
+    if made.get("holds") != (name, version):
+        made["holds"], made["value"] = None, None  # the old one goes before the new one comes
+        made["value"] = make()
+        made["holds"] = name, version
+    return made["value"]
