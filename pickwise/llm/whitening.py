@@ -21,6 +21,7 @@ from pickwise.sources.tables import read_table
 
 COMPONENTS = 16
 SCALE, SHIFT = 64, 1_000_000
+TASK_ENTRIES = 1 << 24  # of vectors, that one task goes through in each step
 NOTHING = 1e-7  # of the largest singular value: what rounding may leave when a direction is used up
 
 
@@ -127,6 +128,8 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS, steps: int |
         return None
     size = first["size"]
     blocks = vectors.select("x").distinct().mapInArrow(pack, "block binary").checkpoint()
+    entries = blocks.agg(F.sum(F.length("block"))).first()[0] // 8
+    blocks = blocks.coalesce(1 + entries // TASK_ENTRIES)  # as many partial sums as the vectors need, not as the shuffle had parts
     sums = _over_rows(blocks, lambda x: np.append(x.sum(axis=0), len(x)), size, "long")
     total, n = sums[:-1], int(sums[-1])
 
