@@ -19,8 +19,9 @@ import numpy as np
 BLOCKS = 1024  # blocks that advance together at most
 SHORTEST, LONGEST = 1024, 4096  # ids in a block
 SEGMENT = BLOCKS * LONGEST  # ids that are quickest to compress at once
+STRIP = 16  # ids of each block whose parts of the range are worked out at once
 SHARES = 128  # parts in which the range is shared out
-TABLE_BITS = 8, 9  # slots for contexts of order 1 and 2 in a block
+TABLE_BITS = 7, 8  # slots for contexts of order 1 and 2 in a block
 
 # The range is a whole number from 2**28 to 2**52, so that float64 holds it exactly; a smaller one takes in 24 more bits.
 WORD, LEAST, MOST = 2.0**24, 2.0**28, 2.0**52
@@ -189,15 +190,17 @@ def encode(ids: np.ndarray) -> Segment:
             shares = _shares(record, second, first)
             split = _Split(shares, frequencies)
         writer = _Writer(own.shape[1], split.step)
-        for now, case, two, one in zip(own, record, second, first):
-            at, case = place[now], case.astype(np.int64)
-            low = split.plain[case] + split.weight[case] * split.starts[at]
-            width = split.weight[case] * split.frequencies[at]
-            hit = (two | one).nonzero()[0]
+        for i in range(0, length, STRIP):
+            at, case, two = place[own[i : i + STRIP]], record[i : i + STRIP].astype(np.int64), second[i : i + STRIP]
+            weight = split.weight[case]
+            low = split.plain[case] + weight * split.starts[at]
+            width = weight * split.frequencies[at]
+            hit = (two | first[i : i + STRIP]).nonzero()
             two, case = two[hit], case[hit]
             low[hit] = np.where(two, 0, split.first[case])
             width[hit] = np.where(two, split.first[case], split.width[case])
-            writer.narrow(low, width)
+            for part in zip(low, width):
+                writer.narrow(*part)
         size, code = writer.finish()
         sizes.append(size)
         codes.append(code)
@@ -213,8 +216,11 @@ def decode(segment: Segment) -> np.ndarray:
     blocks, length = len(segment.sizes), _block_length(segment.n_ids)
     begins = np.cumsum(segment.sizes, dtype=np.int64) - segment.sizes
     ids = np.empty((blocks, length), np.uint32)
-    for begin in range(0, blocks, BLOCKS):
-        ids[begin : begin + BLOCKS] = _read(segment, begins[begin : begin + BLOCKS], length).T
+    try:
+        for begin in range(0, blocks, BLOCKS):
+            ids[begin : begin + BLOCKS] = _read(segment, begins[begin : begin + BLOCKS], length).T
+    except IndexError:
+        raise ValueError("a block is damaged beyond reading") from None
     ids = ids.reshape(-1)[: segment.n_ids]
     for block, want in enumerate(segment.checksums.tolist()):
         if crc32(ids[block * length : (block + 1) * length].astype("<u4", copy=False)) != want:
