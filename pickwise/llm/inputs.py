@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows that Spark reads, and hands to Python, at once. Its defaults suit short rows; whole texts are long.
+BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": 512, "spark.sql.execution.arrow.maxRecordsPerBatch": 1000}
+
+
+def expect_long_rows(spark: SparkSession) -> None:
+    """Have the session handle fewer rows at once, so that whole texts need less memory in each task."""
+    for name, rows in BATCHES.items():
+        if not 0 < int(spark.conf.get(name)) <= rows:
+            spark.conf.set(name, rows)
+
+
 def texts(docs: DataFrame, *others: str, without_id: bool = False) -> DataFrame:
     """``doc_id`` and ``text`` of each document, and the columns named; a null text becomes "".
 

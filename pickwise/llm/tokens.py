@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pickwise.llm.workers import per_process
 
 VOCABULARY = "word_bpe_49k.json"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Texts with such characters are encoded as they are: lower-casing a letter may change how it
 # composes with the mark after it, and "<|" may begin a special token.
