@@ -59,6 +59,16 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "rating_events")
 
 
+def _run(spark: SparkSession, data_dir: str, lines: DataFrame | None, handler, checkpoint: str, interval: str = runner.RATING_INTERVAL) -> None:
+    """Run a handler over ``lines``, or else over the rating table, until the source ends."""
+    if lines is None:
+        runner.run_to_end(_stream(spark, data_dir), handler, checkpoint)
+    elif runner.can_end(lines):
+        runner.run_to_end(lines, handler, checkpoint)
+    else:
+        runner.run_batches(lines, handler, checkpoint, interval).awaitTermination()
+
+
 def upsert_user_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest streamed preference per (user, item), upserted every micro-batch."""
     root = root or new_run_folder(spark, "user-ratings")
@@ -107,7 +117,7 @@ def cache_served_predictions(spark: SparkSession, data_dir: str, root: str | Non
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def _fitted_stream(spark: SparkSession, data_dir: str, root: str | None, store_ratings: bool) -> None:
+def _fitted_stream(spark: SparkSession, data_dir: str, root: str | None, store_ratings: bool, lines: DataFrame | None) -> None:
     root = root or new_run_folder(spark, "fitted-stream")
     versions = complete_versions(spark, f"{root}/models", MODEL_MARKER)
     if not versions:  # a job that goes on keeps the model it began with
@@ -120,30 +130,37 @@ def _fitted_stream(spark: SparkSession, data_dir: str, root: str | None, store_r
     handler = jobs.scoring_handler(
         store, model.user_factors, model.item_factors, store_ratings=store_ratings, show=20, log_lines=store_ratings
     )
-    runner.run_to_end(_stream(spark, data_dir), handler, f"{root}/checkpoint")
+    _run(spark, data_dir, lines, handler, f"{root}/checkpoint")
 
 
-def stream_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Fit once on the observation file, then score and upsert every streamed rating."""
-    _fitted_stream(spark, data_dir, root, store_ratings=False)
+def stream_predictions(spark: SparkSession, data_dir: str, root: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Fit once on the observation file, then score and upsert every streamed rating.
+
+    ``lines`` is the line source: any stream with a ``value`` column, such as
+    ``read_lines(spark, "socket", host=..., port=...)``. Without it the ``rating_events`` table is
+    read as a stream. The job ends when a source that can end has; a socket's goes on until stopped.
+    """
+    _fitted_stream(spark, data_dir, root, False, lines)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def stream_ratings_and_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_ratings_and_predictions(spark: SparkSession, data_dir: str, root: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """As :func:`stream_predictions`, storing each batch in user_ratings first."""
-    _fitted_stream(spark, data_dir, root, store_ratings=True)
+    _fitted_stream(spark, data_dir, root, True, lines)
     return spark.table("recommendations.predictions").select("user", "item", "preference", "prediction")
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, root: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Word counts of each micro-batch of streamed lines, each batch counted on its own.
 
     Counts are stored per micro-batch folder (a replay overwrites its own
     folder) and summed per source batch on read, so a source batch that
-    spans two micro-batches still gets one row per word.
+    spans two micro-batches still gets one row per word. ``lines``: see :func:`stream_predictions`;
+    the lines of a source without batches of its own are counted per micro-batch.
     """
     root = root or new_run_folder(spark, "word-counts")
-    runner.run_to_end(_stream(spark, data_dir), jobs.word_count_handler(f"{root}/counts", show=20), f"{root}/checkpoint")
+    handler = jobs.word_count_handler(f"{root}/counts", show=20)
+    _run(spark, data_dir, lines, handler, f"{root}/checkpoint", runner.WORD_INTERVAL)
     counts = spark.read.parquet(f"{root}/counts")
     return counts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
 

@@ -45,6 +45,11 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
         raise RuntimeError(str(query.exception()))
 
 
+def can_end(stream: DataFrame) -> bool:
+    """Whether a stream can be read up to what is there now. A socket's can't: it keeps no record of its end."""
+    return "TextSocket" not in stream._jdf.queryExecution().analyzed().toString()
+
+
 class ProgressReporter(StreamingQueryListener):
     """Reports every micro-batch's real progress (rows in, rate, duration)."""
 
