@@ -128,14 +128,3 @@ def training_set(history: DataFrame, recent: DataFrame, combine: str = "replace"
     else:
         raise ValueError(f"combine must be 'replace' or 'sum', not {combine!r}")
     return joined.select("user", "item", pref.cast("float").alias("preference"))
-
-
-def merge_observations(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Fold newly loaded, not yet counted order lines into stored observations.
-
-    Stored sums are kept in DOUBLE so that merging runs gives exactly the sum
-    over all lines; sums are added per (user, item); pairs seen only now appear.
-    """
-    delta = observations_from_purchases(new_lines, value_type="double")
-    merged = stored.select("user", "item", F.col("preference").cast("double").alias("preference")).unionByName(delta)
-    return merged.groupBy("user", "item").agg(F.sum("preference").alias("preference"))

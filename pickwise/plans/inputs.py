@@ -45,7 +45,3 @@ def split_observations(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 def require_rows(df: DataFrame, what: str) -> None:
     if df.limit(1).count() == 0:
         raise ValueError(f"{what}: input has no valid row")
-
-
-def as_int_ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("user", F.col("user").cast("int")).withColumn("item", F.col("item").cast("int"))

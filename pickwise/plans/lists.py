@@ -12,6 +12,9 @@ from pickwise.plans.ingest import STREAM_RECORDS_SQL
 from pickwise.plans.purchases import loaded_before
 from pickwise.session import new_run_folder
 from pickwise.sources.keyed import KeyedStore, replace_table
+from pickwise.sources.tables import stream_table
+from pickwise.streaming import runner
+from pickwise.streaming.live_lists import LiveLists
 
 # Reference SQL (DuckDB): exhaustive scoring, ranked with a window.
 _VALID = "list_count({v}.features) = len({v}.features)"
@@ -211,3 +214,18 @@ def new_product_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = bought.select(F.col("item").alias("user"), F.col("user").alias("item"))
     best = topk.top_k(vectors, uf, k=10, exclude=buyers, metric="dot_double")
     return best.select(F.col("user").alias("item"), "rank", F.col("item").alias("user"), F.col("score").alias("prediction"))
+
+
+def live_customer_lists(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each customer's 10 best products, renewed in the micro-batch that brings a rating of theirs.
+
+    Called again with the same ``root``, the job keeps its lists and goes on from its checkpoint.
+    """
+    root = root or new_run_folder(spark, "live-lists")
+    live = LiveLists(KeyedStore(spark, root), *inputs.factors(spark, data_dir), inputs.purchase_observations(spark, data_dir))
+    try:
+        live.publish()
+        runner.run_to_end(stream_table(spark, data_dir, "rating_events"), live.handle, f"{root}/checkpoint")
+    finally:
+        live.close()
+    return live.lists()

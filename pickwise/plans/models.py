@@ -214,6 +214,32 @@ def recommendation_quality_holdout(spark: SparkSession, data_dir: str) -> DataFr
     return out
 
 
+def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in precision at 10 between a new model, the stored one and popularity, with 95% intervals.
+
+    All three are measured on the same customers' held-out purchases.
+    """
+    uf, itf = inputs.factors(spark, data_dir)
+    train, test = _holdout(spark, data_dir)
+    users, positives = _evaluated_users(train, test)
+    users = users.join(uf.select(F.col("id").alias("user")), "user", "left_semi").persist()
+    rows = [("trained", "stored"), ("trained", "popularity"), ("stored", "popularity")]
+    schema = "method string, baseline string, users bigint, gain double, low double, high double"
+    if users.isEmpty():
+        return spark.createDataFrame([(*row, 0, None, None, None) for row in rows], schema)
+    own = train.select("user", "item")
+    model = training.fit(train, **training.DEFAULT_PARAMS)
+    lists = {
+        "trained": topk.recommend(model.user_factors, model.item_factors, k=10, users=users, exclude=own),
+        "stored": topk.recommend(uf, itf, k=10, users=users, exclude=own),
+        "popularity": evaluation.popularity_lists(train, users, k=10),
+    }
+    hits = evaluation.hits_per_user(lists, positives, users).toPandas()
+    counts = hits["users"].to_numpy()
+    found = [(a, b, int(counts.sum()), *evaluation.gain_interval((hits[a] - hits[b]).to_numpy() / 10, counts)) for a, b in rows]
+    return spark.createDataFrame(found, schema)
+
+
 def daily_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly: rebuild observations, merge current ratings, retrain, publish top-10 lists.
 

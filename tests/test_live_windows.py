@@ -6,10 +6,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.plans import events, streams
+from pickwise.plans import events, inputs, streams
 from pickwise.sources.lines import read_lines
 from pickwise.streaming import runner
 from pickwise.streaming.event_time import top_items_per_window
+from pickwise.streaming.ranking_quality import RankingQuality
 from pickwise.streaming.windows import WindowedCounts
 
 
@@ -53,6 +54,26 @@ def test_windows_do_not_depend_on_micro_batches(spark, data_root, scratch, scale
     assert windows.emitted().dropDuplicates(["window_start", "rank"]).count() == seen[-1]
 
 
+def test_hours_are_reported_as_they_pass(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    stream = in_pieces(spark, f"{folder}/rating_events.parquet", f"{scratch}/in", [200, 500, 800])
+    quality = RankingQuality(spark, f"{scratch}/q", *inputs.factors(spark, folder))
+    seen = []
+
+    def handle(batch, epoch):
+        quality.handle(batch, epoch)
+        seen.append(quality.reported().count())
+
+    runner.run_to_end(stream, handle, f"{scratch}/c")
+    assert 0 < seen[0] < seen[1] < seen[-1]
+
+    def rounded(table):
+        return sorted((r[0], r[1], r[2], r[3] and round(r[3], 9), r[4]) for r in table.collect())
+
+    assert rounded(quality.results()) == rounded(events.live_ranking_quality(spark, folder))
+    quality.close()
+
+
 def test_stream_jobs_read_lines_from_any_source(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     os.makedirs(f"{scratch}/lines")
