@@ -7,8 +7,12 @@ adds a few bytes to the compressed text; a key or password adds nearly all of it
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -44,7 +48,10 @@ _SENSITIVE = re.compile(f"{_BEGIN}{_SHORT}{_END}|{_BEGIN}{_LONG}|{_LONG}{_END}")
 _SENSITIVE_PARTS = ("key", "secret", "token", "passw", "pwd", "credential", "auth", "bearer", "private", "signature")
 LEAST = 16  # characters of a candidate
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % (LEAST - 2))
-REACH = 64  # characters between a sensitive word and a candidate at most
+REACH = 64  # characters between a sensitive word and a candidate at most, on either side
+NAME = 48  # characters at a candidate's start that may be the name of what follows
+WORD = 16  # more than the longest sensitive word
+SAMPLE = 4096  # characters of the random string that a longer candidate is compared with
 AROUND = 512  # characters of text on either side that may explain a candidate
 
 #: Names that code uses near credentials without being one.
@@ -58,12 +65,31 @@ IDENTIFIERS = (
 ).encode()
 
 
+def _added(own: str, known: bytes) -> int:
+    """The bytes that a string adds to compressed text when ``known`` came before it."""
+    words = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    packer = zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False)
+    return len(packer.compress(own.encode())) - len(packer.compress(b""))
+
+
+def alphabet(text: str) -> str:
+    """The characters that a string is drawn from, as far as it shows."""
+    for digits in ("0123456789abcdef", "0123456789ABCDEF"):
+        if set(text) <= set(digits):
+            return digits
+    kinds = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/")
+    return "".join(kind for kind in kinds if not set(kind).isdisjoint(text))
+
+
 def novelty(candidate: str, around: str) -> float:
-    """The share of a string's bytes that it adds to the compressed text when its surroundings are known."""
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
-    own = candidate.encode()
-    return (len(packer.compress(own)) - len(packer.compress(b""))) / len(own)
+    """How much of a string its surroundings leave unexplained: 1 for a random string, about 0 for a copy.
+
+    It is the bytes that the string adds to the compressed text, against those that a random string
+    of the same length and alphabet adds.
+    """
+    length = min(len(candidate), SAMPLE)
+    drawn = "".join(random.Random(length).choices(alphabet(candidate), k=length))
+    return _added(candidate, IDENTIFIERS + around.encode()) / (_added(drawn, IDENTIFIERS) * len(candidate) / length)
 
 
 def reads_as_name(candidate: str) -> bool:
@@ -77,6 +103,11 @@ def reads_as_name(candidate: str) -> bool:
     return not re.search("[b-df-hj-np-tv-xz]{4}", candidate, re.I)
 
 
+def unspeakable(candidate: str) -> bool:
+    """Whether over a quarter of a string stands in runs of four or more consonants, as in hardly any name."""
+    return sum(map(len, re.findall("[b-df-hj-np-tv-xz]{4,}", candidate, re.I))) > len(candidate) / 4
+
+
 def surroundings(text: str, begin: int, end: int) -> str:
     """The text around a candidate that may explain it.
 
@@ -91,20 +122,27 @@ def surroundings(text: str, begin: int, end: int) -> str:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Begin and end of each string with letters and digits that starts close after a sensitive word, once."""
-    seen = set()
-    for word in _SENSITIVE.finditer(text):
-        for match in _CANDIDATE.finditer(text, word.end(), word.end() + REACH + LEAST):
-            begin, end = _CANDIDATE.match(text, match.start()).span()  # to its end, however far
-            attached = begin == word.end()
-            while attached and begin < end and text[begin] in "_-":
-                begin += 1
-            own = text[begin:end]
-            if begin in seen or len(own) < LEAST or not (re.search("[0-9]", own) and re.search("[A-Za-z]", own)):
-                continue
-            if attached and reads_as_name(own):  # the rest of the name that the word is part of
+    """Begin and end of each string without meaning that a sensitive word stands close to, or begins.
+
+    Each string is looked at once, whatever it holds, so the time grows with the text's length.
+    """
+    for match in _CANDIDATE.finditer(text):
+        begin, end = match.span()
+        named = [word.end() for word in _SENSITIVE.finditer(text, begin, min(end, begin + NAME))]
+        if named:  # as in client_secret_Xy...: what follows the name counts
+            rest = named[-1]
+            while rest < end and text[rest] in "_-":
+                rest += 1
+            if end - rest >= LEAST and not reads_as_name(text[rest:end]):
+                yield rest, end
                 continue
-            seen.add(begin)
+        own = text[begin:end]
+        if len(own) < LEAST or not re.search("[A-Za-z]", own) or (named and reads_as_name(own)):
+            continue
+        if not re.search("[0-9]", own) and not unspeakable(own):
+            continue
+        before = _SENSITIVE.search(text, max(0, begin - REACH - WORD), begin)
+        if before or _SENSITIVE.search(text, end, end + REACH):
             yield begin, end
 
 
@@ -112,8 +150,8 @@ def find_secrets(text: str, threshold: float = 0.8) -> list[tuple[str, int, int]
     """(kind, begin, end) of each secret, by begin and then kind; positions are code points.
 
     Kinds are the known forms, each leftmost and non-overlapping, and ``novel``: a string of 16 or
-    more characters with letters and digits, close after a sensitive word, outside every known form,
-    whose novelty reaches ``threshold``.
+    more letters, digits and the like that is no name, close to a sensitive word, outside every known
+    form, whose novelty reaches ``threshold``.
     """
     low = text.lower() if text.isascii() else text.encode().lower().decode()
     found = []
@@ -122,13 +160,14 @@ def find_secrets(text: str, threshold: float = 0.8) -> list[tuple[str, int, int]
             continue
         found += [(kind, m.start(), m.end()) for m in form.finditer(text) if len(m[m.lastindex]) >= least]
     if any(x in low for x in _SENSITIVE_PARTS):
-        covered = [(begin, end) for _, begin, end in found]
+        covered = sorted((begin, end) for _, begin, end in found)
+        ends = list(accumulate((end for _, end in covered), max))  # the furthest end so far
         for begin, end in candidates(text):
-            if any(a < end and begin < b for a, b in covered):
+            earlier = bisect_left(covered, (end, 0))
+            if earlier and ends[earlier - 1] > begin:
                 continue
             if novelty(text[begin:end], surroundings(text, begin, end)) >= threshold:
                 found.append((NOVEL, begin, end))
-                covered.append((begin, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -148,7 +187,10 @@ def _listed(spans: Column) -> Column:
 
 
 def secrets_found(docs: DataFrame) -> DataFrame:
-    """Per document the number of secrets of each known form, their digest, and all spans as text."""
+    """Per document the number of secrets of each known form, their digest, and all spans as text.
+
+    A null or empty text has none. Repeated rows are each returned, and an empty table gives no rows.
+    """
 
     def of(kind: str) -> Column:
         return F.filter("found", lambda s: s["kind"] == kind)
