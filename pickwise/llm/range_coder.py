@@ -17,7 +17,7 @@ from zlib import crc32
 import numpy as np
 
 BLOCKS = 2048  # blocks that advance together at most
-SHORTEST, LONGEST = 512, 2048  # ids in a block
+SHORTEST, LONGEST = 1024, 2048  # ids in a block
 SEGMENT = BLOCKS * LONGEST  # ids that are quickest to compress at once
 STRIP = 16  # ids of each block whose parts of the range are worked out at once
 SHARES = 128  # parts in which the range is shared out
