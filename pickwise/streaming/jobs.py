@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pickwise.functions import parsing, text
 from pickwise.operators import scoring
 from pickwise.operators.joins import fits_broadcast
-from pickwise.sources.keyed import KeyedStore, complete_versions, write_version
+from pickwise.sources.keyed import KeyedStore, write_version
 
 RATINGS_SCHEMA = "user int, item int, preference float, run_id int, batch_id bigint, seq bigint"
 PREDICTIONS_SCHEMA = "user int, item int, preference float, prediction float, run_id int, batch_id bigint, seq bigint"
@@ -63,32 +63,38 @@ def batch_sizes(events: DataFrame) -> DataFrame:
 def due_batches(batch: DataFrame, epoch: int, folder: str, every: int, sizes: DataFrame | None = None) -> list[int]:
     """The source batches that complete another ``every`` source batches, in ascending order of the whole stream.
 
-    The batches seen are kept in ``folder``, so the count goes on across restarts and a batch spread
-    over several micro-batches counts once. With ``sizes`` (see :func:`batch_sizes`) a batch is due
-    once it and all lower ones have arrived whole, in whatever order their rows come; without, batches
-    are taken to arrive in order.
+    Each micro-batch leaves in ``folder`` what the next one needs: the last batch that was due and the
+    batches seen since. So the count goes on across restarts, a batch spread over several micro-batches
+    counts once, and the cost doesn't grow with the stream's age. With ``sizes`` (see
+    :func:`batch_sizes`) a batch is due once it and all lower ones have arrived whole, in whatever
+    order their rows come; without, batches are taken to arrive in order.
     """
     if "batch_id" not in batch.columns:
         return [epoch] if (epoch + 1) % every == 0 else []
     spark, after = batch.sparkSession, None
-    if complete_versions(spark, f"{folder}/due"):
-        after = spark.read.parquet(f"{folder}/due").where(F.col("v") < epoch).agg(F.max("through")).first()[0]
-    write_version(batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/seen", epoch)
-    seen = spark.read.parquet(f"{folder}/seen").where(F.col("v") <= epoch).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
-    done = 0
+    seen = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    if epoch:
+        after = spark.read.schema("through bigint").parquet(f"{folder}/due/v={epoch - 1}").first()["through"]
+        waiting = spark.read.schema("batch_id bigint, rows bigint").parquet(f"{folder}/seen/v={epoch - 1}")
+        seen = seen.unionByName(waiting).groupBy("batch_id").agg(F.sum("rows").alias("rows"))
     if after is not None:
-        done = seen.where(F.col("batch_id") <= after).count()
         seen = seen.where(F.col("batch_id") > after)
-    # One row per source batch since the last one due.
-    numbered = seen.withColumn("n", F.row_number().over(Window.orderBy("batch_id")) + done).where(F.col("n") % every == 0)
-    if sizes is not None:
-        awaited = sizes if after is None else sizes.where(F.col("batch_id") > after)
-        awaited = awaited.join(seen, "batch_id", "left").where(F.col("expected") > F.coalesce("rows", F.lit(0)))
-        lowest = awaited.agg(F.min("batch_id")).first()[0]
-        if lowest is not None:
-            numbered = numbered.where(F.col("batch_id") < lowest)
-    due = [row["batch_id"] for row in numbered.orderBy("n").collect()]
-    write_version(spark.createDataFrame([(due[-1] if due else after,)], "through bigint"), f"{folder}/due", epoch)
+    seen = seen.persist()
+    try:
+        # One row per source batch since the last one due.
+        numbered = seen.withColumn("n", F.row_number().over(Window.orderBy("batch_id"))).where(F.col("n") % every == 0)
+        if sizes is not None:
+            awaited = sizes if after is None else sizes.where(F.col("batch_id") > after)
+            awaited = awaited.join(seen, "batch_id", "left").where(F.col("expected") > F.coalesce("rows", F.lit(0)))
+            lowest = awaited.agg(F.min("batch_id")).first()[0]
+            if lowest is not None:
+                numbered = numbered.where(F.col("batch_id") < lowest)
+        due = [row["batch_id"] for row in numbered.orderBy("n").collect()]
+        last = due[-1] if due else after
+        write_version(seen if last is None else seen.where(F.col("batch_id") > last), f"{folder}/seen", epoch)
+        write_version(spark.createDataFrame([(last,)], "through bigint"), f"{folder}/due", epoch)
+    finally:
+        seen.unpersist()
     return due
 
 
