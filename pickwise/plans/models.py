@@ -197,6 +197,31 @@ def tune_grid(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataF
     return spark.createDataFrame(rows, "rank int, reg_param double, alpha double, users bigint, precision_at_10 double")
 
 
+SEARCH_RANKS = (5, 10)
+SEARCH_REGS = (0.01, 0.1, 1.0)
+SEARCH_ALPHAS = (1.0, 10.0, 40.0)
+
+
+def tune_by_halving(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """The best of 18 implicit ALS settings on held-out purchases, found with 40 iterations instead of 90.
+
+    One row per setting: the iterations of its longest fit and that fit's precision at 10. ``place``
+    1 is the setting to use.
+    """
+    train, test = _holdout(spark, data_dir)
+    grid = [
+        {"rank": r, "reg_param": reg, "alpha": a}
+        for r, reg, a in itertools.product(SEARCH_RANKS, SEARCH_REGS, SEARCH_ALPHAS)
+    ]
+    results = evaluation.tune_by_halving(train, test, grid, parallelism=parallelism, seed=42, implicit=True)
+    rows = [
+        (place, r["rank"], r["reg_param"], r["alpha"], r["iterations"], r["users"], r["precision_at_10"])
+        for place, r in enumerate(results, 1)
+    ]
+    schema = "place int, rank int, reg_param double, alpha double, iterations int, users bigint, precision_at_10 double"
+    return spark.createDataFrame(rows, schema)
+
+
 def recommendation_quality_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision at 10 of a freshly trained model versus a popularity baseline."""
     train, test = _holdout(spark, data_dir)
