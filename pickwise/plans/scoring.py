@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from pickwise.plans import inputs
 from pickwise.plans.ingest import STREAM_RECORDS_SQL
 from pickwise.plans.purchases import HASH_SPLIT_SQL, PURCHASE_OBSERVATIONS_SQL
 from pickwise.session import new_run_folder
+from pickwise.sources.bucketed import save_bucketed
 from pickwise.sources.keyed import KeyedStore
 
 # Reference SQL pieces (DuckDB): a dot product that is null unless both
@@ -97,6 +100,20 @@ def score_observed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_pairs(inputs.purchase_observations(spark, data_dir), uf, itf, cold_start="nan")
 
 
+def score_bucketed_pairs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every purchased pair scored from tables that are stored in buckets of customers.
+
+    Observations and customers' factors are laid out once, below ``root``, and meet without a
+    shuffle in each later scoring; only then does laying them out pay.
+    """
+    root = root or new_run_folder(spark, "bucketed-model")
+    uf, itf = inputs.factors(spark, data_dir)
+    run = uuid.uuid4().hex[:12]
+    pairs = save_bucketed(inputs.purchase_observations(spark, data_dir), f"observations_{run}", f"{root}/observations", "user")
+    users = save_bucketed(uf, f"user_factors_{run}", f"{root}/user_factors", "id")
+    return scoring.score_pairs(pairs, users, itf, cold_start="nan")
+
+
 def ranked_predictions_for_user(spark: SparkSession, data_dir: str, user: int = 1000042, limit: int = 20) -> DataFrame:
     """One customer's scored purchases, best first, as the batch job previews them.
 
