@@ -73,21 +73,40 @@ def _keys(distance: int) -> list[tuple[int, ...]]:
     return [tuple((start + i) % BYTES for i in chain) for start in range(BYTES) for chain in chains]
 
 
-def _links(prints: np.ndarray, ids: np.ndarray, start: int, distance: int) -> list[tuple[int, int]]:
-    """Links that join what is within ``distance`` among the fingerprints that share a key, and no more
-    than it takes to join it."""
+def _links(prints: np.ndarray, ids: np.ndarray, start: int, left: int, distance: int) -> list[tuple[int, int]]:
+    """Links that join the fingerprints of one key whose chain from byte ``start`` keeps every budget, and
+    no more links than it takes to join them.
+
+    The chain's byte number ``left`` is not in the key, but differs in one bit at most. So a
+    fingerprint is only compared with those that have one of nine values there, and these keep the
+    budgets of no bit and of one.
+    """
     budget = chain_budgets(distance)
-    if len(prints) == 2:
-        apart = np.bitwise_count((prints[:1] ^ prints[1]).astype(">u8").view(np.uint8))
-        chain = np.roll(apart, -start).cumsum()
-        return [(int(ids[0]), int(ids[1]))] if (chain <= budget).all() else []
-    joined, found = np.arange(len(prints)), []
-    for j in range(1, len(prints)):
-        near = np.flatnonzero(np.bitwise_count(prints[:j] ^ prints[j]) <= distance)
-        for group in np.unique(joined[near]):
-            if group != joined[j]:
-                found.append((int(ids[j]), int(ids[near[joined[near] == group][0]])))
-                joined[joined == group] = joined[j]
+    longest = [n for n in range(1, BYTES + 1) if budget[n - 1] > 1 and (n == BYTES or budget[n] > budget[n - 1])]
+    ring = prints << np.uint64(8 * start) | prints >> np.uint64(-8 * start % 64)
+    byte = (ring >> np.uint64(56 - 8 * left)).astype(np.uint8)
+    order = np.argsort(byte, kind="stable")
+    ring, ids, byte = ring[order], ids[order], byte[order]
+    values, begins = np.unique(byte, return_index=True)
+    rows = {int(value): np.arange(a, b) for value, a, b in zip(values, begins, [*begins[1:], len(byte)])}
+    parent, found = np.arange(len(ring)), []
+    for value, own in rows.items():
+        nearby = [rows[value ^ 1 << bit] for bit in range(8) if value >> bit & 1 and value ^ 1 << bit in rows]
+        pool = np.concatenate([*nearby, own])
+        codes = ring[pool]
+        for j, end in zip(own, range(len(pool) - len(own), len(pool))):
+            near, apart = pool[:end], codes[:end] ^ ring[j]
+            for length in longest:
+                kept = np.bitwise_count(apart >> np.uint64(64 - 8 * length)) <= budget[length - 1]
+                near, apart = near[kept], apart[kept]
+            if len(near):
+                roots = parent[near]
+                while (roots != parent[roots]).any():
+                    roots = parent[roots]
+                parent[near] = roots
+                groups, first = np.unique(roots, return_index=True)
+                found += [(int(ids[j]), int(ids[i])) for i in near[first]]
+                parent[groups] = j
     return found
 
 
@@ -98,7 +117,7 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     task and give at most one link each.
     """
     keys = _keys(distance)
-    per_start = len(keys) // BYTES
+    per_start, equal = len(keys) // BYTES, int((chain_budgets(distance) == 0).sum())
     byte = [F.shiftrightunsigned("fingerprint", 56 - 8 * i).bitwiseAND(255) for i in range(BYTES)]
     codes = []
     for n, chain in enumerate(keys):
@@ -117,7 +136,8 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             found = []
             for i in np.flatnonzero(np.diff(cuts) > 1):
                 a, b = cuts[i], cuts[i + 1]
-                found += _links(code[a:b].view(np.uint64), ids[a:b], int(key[a] >> (8 * length)) // per_start, distance)
+                start, chain = divmod(int(key[a] >> (8 * length)), per_start)
+                found += _links(code[a:b].view(np.uint64), ids[a:b], start, equal + chain, distance)
             links = np.array(found, np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
