@@ -1,5 +1,6 @@
 """Word splitting per micro-batch and readable rating lines."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pickwise.functions import text
@@ -40,3 +41,20 @@ def test_describe_rating_labels_and_float_format(spark):
         "item: 7 user: 3 rating: 0.001",
         "item: 7 user: 3 rating: -0.0",
     ]
+
+
+def test_floats_are_written_in_their_shortest_form(spark):
+    draw = np.random.default_rng(5)
+    bits = draw.integers(0, 1 << 32, 6000, dtype=np.uint32)
+    values = np.concatenate([bits.view(np.float32), draw.uniform(-50, 50, 2000).astype(np.float32), np.float32([2e10, 1.1e10, 1e7, 9999999, 1e-3, 0.5, 3, -4.5, 33554432])])
+    values = values[np.isfinite(values) & (np.abs(values) > 1e-37)]
+    rows = spark.createDataFrame([(float(v),) for v in values], "v float").select("v", text.shortest_decimal(F.col("v"))).collect()
+    for v, got in rows:
+        digits, power = np.format_float_scientific(np.float32(v), trim="0").split("e")
+        large = not 1e-3 <= abs(v) < 1e7
+        assert got == (f"{digits}E{int(power)}" if large else np.format_float_positional(np.float32(v), trim="0"))
+
+
+def test_zero_and_special_floats(spark):
+    rows = spark.createDataFrame([(0.0,), (float("inf"),), (float("nan"),), (None,)], "v float").select(text.shortest_decimal(F.col("v"))).collect()
+    assert [r[0] for r in rows] == ["0.0", "Infinity", "NaN", None]
