@@ -184,8 +184,12 @@ def hard_negatives(embeddings: DataFrame, every: int = 100, positives: int = 5,
     references = _unit(np.array([row["x"] for row in pivots], np.int64))[0]
     anchors = _packed(rows.where(F.col("vec_id") % every == 0), ANCHORS).toDF("part", "own_ids", "own_labels", "own_x")
     blocks = table.agg(F.max("block")).first()[0] + 1
-    # Each block of anchors goes to every block of rows.
-    sent = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def meet(packed: DataFrame) -> DataFrame:
+        # Each block of anchors goes to every block of rows. Packed rows are far larger than Spark takes
+        # them to be, so it would send all these copies through the driver as a broadcast.
+        sent = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return table.join(sent.hint("merge"), "block")
 
     def both(row: dict) -> tuple[_Rows, _Rows, tuple[np.ndarray, np.ndarray]]:
         block = _Rows(row["ids"], row["labels"], row["x"], references)
@@ -216,13 +220,12 @@ def hard_negatives(embeddings: DataFrame, every: int = 100, positives: int = 5,
             columns = list(map(pa.array, (own.ids[at], positive, reach, ids, score)))
             yield pa.RecordBatch.from_arrays(columns, ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
 
-    met = table.join(sent, "block")
-    near = met.mapInArrow(closest, "part int, anchor_id long, score long, positive_id long")
+    near = meet(anchors).mapInArrow(closest, "part int, anchor_id long, score long, positive_id long")
     place = F.row_number().over(Window.partitionBy("anchor_id").orderBy(F.desc("score"), "positive_id"))
     chosen = near.withColumn("place", place).where(F.col("place") <= positives)
     # A part has about ANCHORS anchors, so its list is bounded.
     listed = chosen.groupBy("part").agg(F.collect_list(F.struct("anchor_id", "positive_id", "score")).alias("positives")).checkpoint()
-    far = table.join(sent.join(listed, "part"), "block").mapInArrow(
+    far = meet(anchors.join(listed.hint("merge"), "part")).mapInArrow(
         between, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"
     )
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id"))

@@ -100,3 +100,9 @@ def test_hard_negatives_match_a_full_comparison(spark, monkeypatch):
     got = hard_negatives(spark.createDataFrame(rows, SCHEMA), every=20)
     assert sorted(map(tuple, got.collect())) == plain_negatives(rows, 20)
     assert hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_of_vectors_never_pass_through_the_driver(spark):
+    found = hard_negatives(spark.createDataFrame(embedding_rows(), SCHEMA), every=20)
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
