@@ -44,6 +44,21 @@ def test_scores_without_a_rating_within_seven_days_are_unmet(spark, scratch):
     assert seen == [set(), {(0, 0.5 - 4), (0, None)}, {(7, None), (9, None)}]
 
 
+def test_python_runs_for_groups_of_pairs(spark, scratch):
+    """Many pairs in few groups give what each pair alone would."""
+    rows = [rating(2 * i + turn, turn, i % 5, i / 8, user=i, item=i % 7) for i in range(600) for turn in (0, 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/in")
+    stream, found = next_rating_errors(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), groups=3), []
+
+    def handle(batch, epoch):
+        found.extend((r["scored_at"], r["error"]) for r in batch.collect())
+
+    query = runner.run_batches(stream, handle, f"{scratch}/c", available_now=True)
+    query.awaitTermination()
+    assert sorted(found) == sorted((START, i / 8 - i % 5) for i in range(600))
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3
+
+
 def test_days_add_up(spark):
     errors = spark.createDataFrame([(START, 3.0), (START, -4.0), (START, None), (START + dt.timedelta(1), None)], "scored_at timestamp, error double")
     sums = daily_sums(errors.limit(2)).unionByName(daily_sums(errors.where("error IS NULL")))
