@@ -1,7 +1,9 @@
 """Hand-checkable two-factor model: scoring, cold starts, lists, error, cosine, explanation."""
 
 import math
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,31 @@ def test_unusable_vectors_never_pair(spark):
     scored = {(r["user"], r["item"]): r["prediction"] for r in scoring.score_pairs(p, uf, itf).collect()}
     assert math.isnan(scored[(1, 12)]) and math.isnan(scored[(2, 10)]) and scored[(1, 10)] == 1.0
     assert scoring.score_pairs(p, uf, itf, "drop").where(F.isnan("prediction")).count() == 0
+
+
+@pytest.fixture()
+def small_model(spark):
+    draw = np.random.default_rng(3)
+    factors = [spark.createDataFrame([(i, draw.normal(size=4).tolist()) for i in range(n)], "id int, features array<float>") for n in (60, 40)]
+    ratings = [(u, i, 1.0) for u in range(60) for i in range(40) if draw.random() < 0.3]
+    return spark.createDataFrame(ratings, "user int, item int, r float"), *factors
+
+
+@pytest.fixture()
+def only_shuffles(spark):
+    """Joins as for tables that are too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_no_shuffle_takes_a_customers_matrix_along_for_each_pair(spark, small_model, only_shuffles):
+    ratings, _, items = small_model
+    found = factor_models.explain(ratings.select("user", "item"), ratings, items)
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange.*\nInput[^\n]*", plan)
+    assert shuffled and not any(re.search(r"\bw#", rows) and "item#" in rows for rows in shuffled)
