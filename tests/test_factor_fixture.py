@@ -118,6 +118,19 @@ def only_shuffles(spark):
         spark.conf.set(name, value)
 
 
+def test_warm_start_keeps_ratings_beside_the_sums_they_go_into(small_model, only_shuffles, monkeypatch):
+    solve = factor_models.ne.solve
+
+    def checked(rows, fixed, src, dst, **options):
+        places = rows.select(dst, F.spark_partition_id().alias("place")).distinct()
+        assert places.count() == places.select(dst).distinct().count()
+        return solve(rows, fixed, src=src, dst=dst, **options)
+
+    monkeypatch.setattr(factor_models.ne, "solve", checked)
+    users, items = factor_models.warm_start(*small_model, iterations=1)
+    assert (users.count(), items.count()) == (60, 40)
+
+
 def test_no_shuffle_takes_a_customers_matrix_along_for_each_pair(spark, small_model, only_shuffles):
     ratings, _, items = small_model
     found = factor_models.explain(ratings.select("user", "item"), ratings, items)
