@@ -8,7 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import vectors
-from pickwise.operators.topk import CHUNK_CELLS, block_counts
+from pickwise.operators.topk import block_counts
+
+# Pairs and items whose scores are held at once: few enough for a processor's cache.
+PAIRS_AT_ONCE = 256
+ITEMS_AT_ONCE = 2048
+
+
+def _counts(marks: np.ndarray) -> np.ndarray:
+    """Marks per row. Numpy counts whole contiguous rows much faster than along an axis."""
+    return np.fromiter(map(np.count_nonzero, marks), np.int64, len(marks))
+
+
+def _count_before(x: np.ndarray, own: np.ndarray, score: np.ndarray, ids: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many items (``ids``, ``y``) come before each asked one: item ``own`` with ``score`` for vector ``x``.
+
+    A dot product is at most the product of both lengths. So the items too short to reach the size
+    of a score are all after it, or all before it if it is negative, and aren't multiplied.
+    """
+    lengths = np.sqrt((y * y).sum(axis=1))
+    order = np.argsort(-lengths)
+    ids, y, lengths = ids[order], y[order], lengths[order]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.nan_to_num(np.abs(score) / np.sqrt((x * x).sum(axis=1)) * (1 - 1e-6), nan=0.0)
+    reaching = np.searchsorted(-lengths, -needed, side="right")
+    before = np.where(score < 0, len(ids) - reaching, 0)
+    asked = np.argsort(reaching)
+    begin = 0
+    while begin < len(asked):
+        rows = asked[begin : begin + PAIRS_AT_ONCE]
+        begin += len(rows)
+        mine, most = score[rows, None], reaching[rows[-1]]
+        for i in range(0, most, ITEMS_AT_ONCE):
+            part = slice(i, min(i + ITEMS_AT_ONCE, most))
+            found = x[rows] @ y[part].T
+            higher = _counts(found > mine)
+            before[rows] += higher
+            tied = np.flatnonzero(_counts(found >= mine) > higher)
+            a, b = np.nonzero(found[tied] == mine[tied])
+            np.add.at(before, rows[tied[a]], ids[part][b] < own[rows[tied[a]]])
+        # Those that only others of these rows needed were counted for negative scores already.
+        before[rows] -= np.where(score[rows] < 0, most - reaching[rows], 0)
+    return before
 
 
 def items_before(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -38,12 +79,7 @@ def items_before(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFr
             x, ids = np.stack(asked["x"]).astype(float), block["item"].to_numpy()
             same = block["y"].map(len).to_numpy() == x.shape[1]
             ids, y = ids[same], np.array(block["y"][same].tolist(), float).reshape(-1, x.shape[1])
-            own, score = asked["item"].to_numpy(), asked["score"].to_numpy()
-            step = max(1, CHUNK_CELLS // max(1, len(ids)))
-            for i in range(0, len(asked), step):
-                part = slice(i, i + step)
-                found, mine, item = x[part] @ y.T, score[part, None], own[part, None]
-                before[part] = (((found > mine) & (ids != item)) | ((found == mine) & (ids < item))).sum(axis=1)
+            before = _count_before(x, asked["item"].to_numpy(), asked["score"].to_numpy(), ids, y)
         return pd.DataFrame({"user": asked["user"], "item": asked["item"], "before": before})
 
     keys = ["ublock", "iblock", "size"]
