@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pickwise.operators import topk
+from pickwise.operators import item_ranks, topk
 
 
 def random_factors(rng, n, rank, start):
@@ -108,3 +108,33 @@ def test_shortlists_spare_most_pairs_and_fill_lists_beside_exclusions(spark):
     best = topk.recommend(uf, itf, k=45)
     lists = as_lists(topk.recommend(uf, itf, k=10, exact=False, exclude=best.select("user", "item")))
     assert all(len(set(own)) == 10 for own in lists.values()) and len(lists) == 20
+
+
+def test_short_items_are_not_scored_once_lists_are_full(monkeypatch):
+    monkeypatch.setattr(topk, "ITEMS_AT_ONCE", 50)
+    rng = np.random.default_rng(9)
+    x, y = rng.normal(size=(200, 5)), rng.normal(size=(2000, 5)) * np.exp(rng.normal(size=(2000, 1)))
+    y[7] = y[8] = y[1900]  # ties
+    scored, barred = [], (np.repeat(np.arange(200), 30), rng.integers(0, 2000, 6000))
+
+    def score_of(raw, rows, listed):
+        scored.append(raw.size)
+        return raw.copy()
+
+    rows, items, _, _ = topk._longest_first(x, y, np.arange(2000), 10, score_of, True, barred)
+    plain = x @ y.T
+    plain[barred] = -np.inf
+    assert items.reshape(200, 10).tolist() == np.argsort(-plain, axis=1, kind="stable")[:, :10].tolist()
+    assert sum(scored) < 0.5 * plain.size
+
+
+def test_items_before_match_a_full_comparison(monkeypatch):
+    monkeypatch.setattr(item_ranks, "ITEMS_AT_ONCE", 70)
+    rng = np.random.default_rng(10)
+    x, y = (rng.integers(-9, 10, (n, 3)) * rng.integers(1, 9, (n, 1)).astype(float) for n in (900, 400))
+    x[3] = y[5] = 0
+    ids, asked = rng.permutation(400), rng.integers(0, 400, 900)
+    score, own = (x * y[asked]).sum(axis=1), ids[asked]
+    found = x @ y.T
+    want = ((found > score[:, None]) | ((found == score[:, None]) & (ids < own[:, None]))).sum(axis=1)
+    assert item_ranks._count_before(x, own, score, ids, y).tolist() == want.tolist()
