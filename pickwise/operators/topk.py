@@ -3,9 +3,10 @@
 Users and items are hashed into blocks. Every (user block, item block) pair
 is one group of a ``cogroup``; the group's scores are matrix products in numpy,
 from the longest item vectors on until no shorter one can reach a list. Only the
-best K per user leave the task, so scores are never materialised as rows. When the catalog spans several item blocks the
-per-block winners (K per block, a bounded number) are merged with a ranking
-window. Block counts come from the row counts (:func:`block_counts`), so a
+best K per user leave the task, so scores are never materialised as rows. A catalog
+too large for one task comes in parts, the longest vectors first, and later parts only
+meet the users whose lists they can still change. When items span several blocks the
+per-block winners (K per block, a bounded number) are merged with a ranking window. Block counts come from the row counts (:func:`block_counts`), so a
 group's memory is bounded whatever the data size, the copies of either side
 stay balanced, and no key can skew a group (each user and item is one row).
 
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise.functions import vectors
+from pickwise.session import cut_lineage
 
 # Most items one task holds (memory bound).
 ITEM_BLOCK_ROWS = 1_000_000
-# Users and items whose scores are held at once in exact mode.
-USERS_AT_ONCE = 4096
+# Users whose lists are worked out together in exact mode, and users and items whose scores are held
+# at once: few enough for a processor's cache.
+USERS_AT_ONCE = 32768
+ROWS_AT_ONCE = 1024
 ITEMS_AT_ONCE = 1024
 # Users who share a shortlist of items in approximate mode.
 GROUP_ROWS = 16
@@ -39,17 +43,19 @@ USER_BLOCK_ROWS = 200_000
 # user blocks in total before items are split into several blocks.
 CELLS_PER_GROUP = 2_000_000_000
 ITEM_COPY_BUDGET = 50_000_000
+# The same where most pairs are passed over unscored.
+PRUNED_CELLS_PER_GROUP = 100_000_000_000
 
 
-def block_counts(n_users: int, n_items: int, parallelism: int) -> tuple[int, int]:
+def block_counts(n_users: int, n_items: int, parallelism: int, pairs: int = CELLS_PER_GROUP) -> tuple[int, int]:
     """User and item block counts for scoring every (user, item) pair.
 
-    Enough groups to use every core and bound each group's work; items are
+    Enough groups to use every core and keep each one below ``pairs``; items are
     split only when copying the whole catalog to every user block would
     cost more than the budget, and then so that the copies of users and of
     items roughly balance (n_iblocks / n_ublocks ~ n_items / n_users).
     """
-    groups = max(parallelism, math.ceil(n_users * n_items / CELLS_PER_GROUP))
+    groups = max(parallelism, math.ceil(n_users * n_items / pairs))
     n_iblocks = max(1, math.ceil(n_items / ITEM_BLOCK_ROWS))
     if n_items * groups > ITEM_COPY_BUDGET:
         n_iblocks = max(n_iblocks, round(math.sqrt(groups * n_items / max(1, n_users))))
@@ -122,49 +128,84 @@ def _shortlists(x: np.ndarray, y: np.ndarray, k: int):
         yield rows, np.flatnonzero(with_mean >= with_mean[best].min())
 
 
+def _marked(marks: np.ndarray) -> np.ndarray:
+    """Places of the few true entries, row by row. Eight entries are passed over at a time."""
+    flat = marks.reshape(-1)
+    whole = len(flat) // 8 * 8
+    eights = np.flatnonzero(flat[:whole].view(np.uint64))
+    places = np.concatenate([(eights[:, None] * 8 + np.arange(8)).reshape(-1), np.arange(whole, len(flat))])
+    return places[flat[places]]
+
+
 def _longest_first(x: np.ndarray, y: np.ndarray, ids: np.ndarray, k: int, score_of, bounded: bool, barred: tuple[np.ndarray, np.ndarray]):
     """Row of ``x``, row of ``y``, dot product and score of each row's ``k`` best, best first; ties to the smaller id.
 
-    ``ids`` ascend. A score is at most the product of both lengths (if ``bounded``), so items come in
-    blocks of falling length, and a user is done once its ``k``-th best score is out of their reach.
-    ``barred`` has the pairs (row of x, row of y) that may not be listed. ``score_of`` makes scores
-    from the dot products of some rows.
+    ``ids`` ascend. Scores are dot products (``bounded``) or cosines. A dot product is at most the product
+    of both lengths, so items come by falling length, and a user is done once its ``k``-th best score
+    is out of their reach. Pairs are compared in single precision first; only those that may enter a
+    list get their exact score from ``score_of``, which takes dot products, rows of x and rows of y.
+    ``barred`` has the pairs (row of x, row of y) that may not be listed.
     """
-    reach = np.sqrt((x * x).sum(axis=1)) * (1 + 1e-6)  # allows for rounding
-    lengths = np.nan_to_num(np.sqrt((y * y).sum(axis=1)), nan=np.inf)
+    reach, lengths = np.sqrt((x * x).sum(axis=1)), np.nan_to_num(np.sqrt((y * y).sum(axis=1)), nan=np.inf)
     by_length = np.argsort(-lengths, kind="stable") if bounded else np.arange(len(y))
+    scale = reach * lengths.max() if bounded else np.ones(len(x))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        users = (x / reach[:, None]).astype(np.float32)
+        items = (y / (lengths.max() if bounded else lengths[:, None])).astype(np.float32)[by_length]
+    longest = lengths[by_length] / lengths.max() if bounded else np.ones(len(y))
+    rounding = 2e-7 * (x.shape[1] + 4)  # more than single precision loses, for vectors of length 1
+    barred_code = np.sort(barred[0] * len(y) + barred[1])
     place = np.empty(len(y), np.int64)
     place[by_length] = np.arange(len(y))
-    barred_at = place[barred[1]]
-    order = np.argsort(barred_at, kind="stable")
-    barred_row, barred_at = barred[0][order], barred_at[order]
-    least = np.full(len(x), np.finfo(np.float64).min)  # the k-th best score so far
+    least = np.full(len(x), -np.inf)  # the k-th best score so far, as a part of the highest possible one
     best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+    waiting = []
+
+    def merge() -> None:
+        nonlocal best
+        rows, listed = (np.concatenate(part) for part in zip(*waiting))
+        waiting.clear()
+        code = rows * len(y) + listed
+        if len(barred_code):
+            free = barred_code[np.minimum(np.searchsorted(barred_code, code), len(barred_code) - 1)] != code
+            rows, listed = rows[free], listed[free]
+        raw = np.einsum("ij,ij->i", x[rows], y[listed])
+        best = [np.concatenate(pair) for pair in zip(best, [rows, listed, raw, score_of(raw, rows, listed)])]
+        order = np.lexsort((ids[best[1]], -best[3], best[0]))
+        nth = np.arange(len(order)) - np.searchsorted(best[0][order], best[0][order])
+        best = [column[order[nth < k]] for column in best]
+        last = best[0][nth[nth < k] == k - 1]
+        least[last] = best[3][nth[nth < k] == k - 1] / scale[last]
+
+    # Every item scores the same for a vector of zeros: the smallest ids are listed.
+    same = np.flatnonzero(reach == 0) if bounded else np.zeros(0, np.int64)
+    if len(same):
+        wanted = np.minimum(k + np.bincount(barred[0], minlength=len(x))[same], len(y))
+        scale[same], least[same] = 1.0, np.inf
+        waiting.append((np.repeat(same, wanted), np.arange(wanted.sum()) - np.repeat(wanted.cumsum() - wanted, wanted)))
+        merge()
+        least[same] = np.inf
     for begin in range(0, len(y), ITEMS_AT_ONCE):
-        listed = np.sort(by_length[begin : begin + ITEMS_AT_ONCE])
-        active = ~(reach * lengths[by_length[begin]] < least) if bounded else np.ones(len(x), bool)
-        rows = np.flatnonzero(active)
+        rows = np.flatnonzero(~(longest[begin] + rounding * longest[begin] < least))
         if not len(rows):
             break
-        raw = x[rows] @ y[listed].T
-        score = score_of(raw, rows, listed)
-        part = slice(*np.searchsorted(barred_at, [begin, begin + ITEMS_AT_ONCE]))
-        own = active[barred_row[part]]
-        gone = np.searchsorted(rows, barred_row[part][own]), np.searchsorted(listed, by_length[barred_at[part][own]])
-        score[gone] = -np.inf
-        if not begin and len(listed) > k:
-            least[rows] = np.maximum(least[rows], np.partition(score, len(listed) - k, axis=1)[:, len(listed) - k])
-        a, b = np.nonzero(score >= least[rows, None])
-        if not len(a):
-            continue
-        new = [rows[a], listed[b], raw[a, b], score[a, b]]
-        best = [np.concatenate(pair) for pair in zip(best, new)]
-        order = np.lexsort((ids[best[1]], -best[3], best[0]))
-        best = [column[order] for column in best]
-        nth = np.arange(len(order)) - np.searchsorted(best[0], best[0])
-        full = nth == k - 1
-        least[best[0][full]] = best[3][full]
-        best = [column[nth < k] for column in best]
+        block = items[begin : begin + ITEMS_AT_ONCE]
+        for part in np.split(rows, range(ROWS_AT_ONCE, len(rows), ROWS_AT_ONCE)):
+            found = users[part] @ block.T
+            if not begin:
+                own = (place[barred[1]] < len(block)) & np.isin(barred[0], part)
+                found[np.searchsorted(part, barred[0][own]), place[barred[1][own]]] = -np.inf
+                # The k-th best of some groups' best scores is no more than the k-th best score.
+                groups = max(4 * k, 64)
+                if len(block) >= groups:
+                    tops = found[:, : len(block) // groups * groups].reshape(len(part), -1, groups).max(axis=1)
+                    least[part] = np.partition(tops, groups - k, axis=1)[:, groups - k] - rounding
+            at = _marked(found >= (least[part] - rounding * longest[begin]).astype(np.float32)[:, None])
+            waiting.append((part[at // len(block)], by_length[begin + at % len(block)]))
+        if not begin or sum(len(part[0]) for part in waiting) > k * len(x) // 2:
+            merge()
+    if waiting:
+        merge()
     return best
 
 
@@ -177,8 +218,8 @@ def _block_top_k(k: int, exact: bool, normalise: bool, skip_self: bool, double_s
 
             def score_of(raw: np.ndarray, rows: np.ndarray, listed: np.ndarray) -> np.ndarray:
                 if normalise:
-                    return raw / (x_norms[rows, None] * norms[None, listed])
-                return raw.copy() if double_scores else raw.astype(np.float32).astype(np.float64)
+                    return raw / (x_norms[rows] * norms[listed])
+                return raw if double_scores else raw.astype(np.float32).astype(np.float64)
 
             who, what = [np.arange(len(own))] if skip_self else [], [own] if skip_self else []
             if excluded is not None:
@@ -306,9 +347,47 @@ def top_k(
     n_items = it.count()
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], "user bigint, rank int, item bigint, prediction float, score double")
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    n_ublocks, n_iblocks = block_counts(n_users, n_items, parallelism)
-    u_blocks = u.withColumn("ublock", F.pmod(F.xxhash64("user"), F.lit(n_ublocks))).withColumn(
+    if not exact or metric == "cosine" or n_items <= ITEM_BLOCK_ROWS:
+        return _meet(u, it, n_users, n_items, k, exclude, exact, metric, skip_self).select("user", "rank", "item", "prediction", "score")
+    # A large catalog comes in parts by falling length. Users whose lists no shorter item can enter are done.
+    length = F.sqrt(vectors.dot(F.col("features"), F.col("features")))
+    it = it.withColumn("length", F.when(F.isnan(length), F.lit(math.inf)).otherwise(length))
+    parts = math.ceil(n_items / ITEM_BLOCK_ROWS)
+    cuts = it.agg(F.percentile_approx("length", [1 - n / parts for n in range(1, parts)])).first()[0]
+    above, found = None, None
+    for cut in [*sorted(set(cuts), reverse=True), -1.0]:
+        own = it.where((F.col("length") >= cut) & (F.lit(True) if above is None else F.col("length") < above))
+        above, size = cut, own.count()
+        if not size:
+            continue
+        best = cut_lineage(_meet(u, own.drop("length"), n_users, size, k, exclude, exact, metric, skip_self))
+        found = best if found is None else found.unionByName(best)
+        reach = F.sqrt(vectors.dot(F.col("features"), F.col("features"))) * (above * (1 + 1e-6))
+        full = best.where(F.col("rank") == k).groupBy("user").agg(F.min(F.least("score", F.col("prediction").cast("double"))).alias("last"))
+        u = cut_lineage(u.join(full, "user", "left").where(F.col("last").isNull() | ~(F.col("last") > reach)).drop("last"))
+        n_users = u.count()
+        if not n_users:
+            break
+    return _ranked(found, k, metric)
+
+
+def _ranked(winners: DataFrame, k: int, metric: str) -> DataFrame:
+    """The ``k`` best of each user's winners from several blocks."""
+    order_col = F.col("score") if metric in ("cosine", "dot_double") else F.col("prediction")
+    w = Window.partitionBy("user").orderBy(order_col.desc(), F.col("item").asc())
+    ranked = winners.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("user", "rank", "item", "prediction", "score")
+
+
+def _meet(
+    u: DataFrame, it: DataFrame, n_users: int, n_items: int, k: int, exclude: DataFrame | None, exact: bool, metric: str, skip_self: bool
+) -> DataFrame:
+    """Each user's ``k`` best of ``it``, from blocks of users and items that meet in one task each."""
+    parallelism = max(1, u.sparkSession.sparkContext.defaultParallelism)
+    # Few of the pairs are scored where lengths tell that an item can't be listed.
+    pairs = PRUNED_CELLS_PER_GROUP if exact and metric != "cosine" else CELLS_PER_GROUP
+    n_ublocks, n_iblocks = block_counts(n_users, n_items, parallelism, pairs)
+    u_blocks = u.withColumn("ublock", F.pmod(F.xxhash64("user"), F.lit(n_ublocks)).cast("int")).withColumn(
         "iblock", F.explode(F.sequence(F.lit(0), F.lit(n_iblocks - 1)))
     )
     if exclude is not None:
@@ -326,13 +405,8 @@ def top_k(
         .cogroup(i_blocks.groupBy(*keys))
         .applyInPandas(lambda a, b: fn(a, b), schema=_OUT_SCHEMA)
     )
-    if n_iblocks == 1:
-        # Each user met every item in one group: its ranks are final.
-        return winners.select("user", "rank", "item", "prediction", "score")
-    order_col = F.col("score") if metric in ("cosine", "dot_double") else F.col("prediction")
-    w = Window.partitionBy("user").orderBy(order_col.desc(), F.col("item").asc())
-    ranked = winners.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("user", "rank", "item", "prediction", "score")
+    # With one block of items, each user met every item in one group: its ranks are final.
+    return winners if n_iblocks == 1 else _ranked(winners, k, metric)
 
 
 def recommend(

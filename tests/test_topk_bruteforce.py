@@ -138,3 +138,29 @@ def test_items_before_match_a_full_comparison(monkeypatch):
     found = x @ y.T
     want = ((found > score[:, None]) | ((found == score[:, None]) & (ids < own[:, None]))).sum(axis=1)
     assert item_ranks._count_before(x, own, score, ids, y).tolist() == want.tolist()
+
+
+def test_lists_are_whole_when_blocks_lie_in_different_partitions(spark):
+    rng = np.random.default_rng(12)
+    users, items = random_factors(rng, 90, 4, 1), random_factors(rng, 70, 4, 500)
+    uf = spark.createDataFrame(users, "id int, features array<float>")
+    itf = spark.createDataFrame(items, "id int, features array<float>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert as_lists(topk.recommend(uf, itf, k=10)) == brute(users, items, 10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_later_parts_of_a_catalog_only_meet_users_they_can_matter_to(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ITEM_BLOCK_ROWS", 40)
+    met, meet = [], topk._meet
+    monkeypatch.setattr(topk, "_meet", lambda u, it, n_users, n_items, *rest: met.append((n_users, n_items)) or meet(u, it, n_users, n_items, *rest))
+    rng = np.random.default_rng(13)
+    users, items = random_factors(rng, 30, 4, 1), random_factors(rng, 120, 4, 500)
+    items = [(i, [x / (1 if i % 3 == 0 else 64) for x in v]) for i, v in items]
+    users[4] = (users[4][0], [0.0] * 4)  # all items score the same
+    uf = spark.createDataFrame(users, "id int, features array<float>")
+    itf = spark.createDataFrame(items, "id int, features array<float>")
+    assert as_lists(topk.recommend(uf, itf, k=5)) == brute(users, items, 5)
+    assert met[0][0] == 30 and sum(n for _, n in met) == 120 and max(n for n, _ in met[1:]) < 10
