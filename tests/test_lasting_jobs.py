@@ -9,12 +9,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.operators import evaluation
+from pickwise.operators import evaluation, training
 from pickwise.operators.joins import fits_broadcast
 from pickwise.plans import events, models, purchases, scoring, streams
 from pickwise.plans.maintenance import TopKMaintainer
 from pickwise.sources import tables
-from pickwise.sources.keyed import KeyedStore
+from pickwise.sources.keyed import MODEL_MARKER, KeyedStore, latest_version
 from pickwise.sources.lines import topic_lines
 from pickwise.streaming import jobs, runner
 
@@ -153,6 +153,25 @@ def test_retraining_waits_for_batches_that_come_late(spark, scratch, monkeypatch
     assert seen == [(1, 2, 2.0), (1, 4, 4.0), (1, 6, 6.0)]
 
 
+def test_models_fitted_at_once_see_the_ratings_of_their_time(spark, scratch, monkeypatch):
+    history = spark.createDataFrame([(1, 1, 1.0), (7, 1, 9.0)], "user int, item int, preference float")
+    log = spark.createDataFrame([(7, 1, 0.5, 3, 9, 9), (8, 1, 0.5, 3, 9, 9)], jobs.RATINGS_SCHEMA)
+    maintainer = TopKMaintainer(spark, scratch, history, log, retrain_every=2)
+    seen, fit = {}, training.fit
+
+    def noted(rows, **options):
+        found = sorted(map(tuple, rows.collect()))
+        seen[found[1][2]] = found
+        return fit(rows, **options)
+
+    monkeypatch.setattr(training, "fit", noted)
+    # Made-up ratings: every batch rates the same product.
+    events = spark.createDataFrame([(b, b, f"7:1:{b}.0") for b in range(1, 8)], "seq long, batch_id long, value string")
+    maintainer(events, 0)
+    assert seen == {float(b): [(1, 1, 1.0), (7, 1, float(b)), (8, 1, 0.5)] for b in (2, 4, 6)}
+    assert latest_version(spark, maintainer.model_path, MODEL_MARKER) == 3
+
+
 def test_popularity_lists_match_a_plain_ranking(spark):
     draw = random.Random(4)
     pairs = {(u, min(40, int(draw.expovariate(0.12)) + 1)): draw.choice([1.0, 2.0, 0.0]) for u in range(60) for _ in range(9)}
